@@ -8,12 +8,12 @@ from triplens.functions.geo import (
     wgs84_geodesic_m,
 )
 from triplens.functions.rounding import round_double, round_ratio
-from triplens.functions.timecols import EPOCH_NTZ, epoch_to_ntz, epoch_day, epoch_hour
+from triplens.functions.timecols import EPOCH_NTZ_SQL, epoch_to_ntz, epoch_day, epoch_hour
 from triplens.functions.trace import TRACE_TYPE, lenient_trace, parse_polyline, strict_trace, trace_is_valid
 
 __all__ = [
     "EARTH_RADIUS_M",
-    "EPOCH_NTZ",
+    "EPOCH_NTZ_SQL",
     "TRACE_TYPE",
     "call_type_name",
     "degree_distance",

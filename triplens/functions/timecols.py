@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+EPOCH_NTZ_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 SECONDS_PER_DAY = 86400
 
 
 def epoch_to_ntz(epoch: Column) -> Column:
     """UTC wall clock of Unix seconds as ``timestamp_ntz``; null stays null."""
-    return F.timestamp_add("SECOND", epoch, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch, F.expr(EPOCH_NTZ_SQL))
 
 
 def epoch_day(epoch: Column) -> Column:

@@ -7,11 +7,13 @@ valid and means no samples. Anything else (null, blank, cut-off text,
 junk) is invalid and, under the lenient rule, gives an empty trace.
 
 Spark's JSON reader stops after the first complete value and ignores what
-follows, so ``[[1,2]] junk`` would parse. Closing that hole without a
-regular expression over texts that can be 100,000 characters long: a valid
-text with n pairs holds exactly n + 1 opening and n + 1 closing brackets and
-max(2n - 1, 0) commas, and ends with ``]`` apart from white space. Any
-trailing junk either ends in something else or adds brackets or commas.
+follows, so ``[[1,2]] junk`` would parse as an array. The text is therefore
+parsed as the value of a one-field object, ``{"v": <text>}``: anything after
+the array other than white space then breaks the object and the record
+fails. A text holding a quote, a colon or a closing brace -- none of which a
+polyline can contain -- could close or extend that object, so such texts
+are invalid outright. This needs no regular expression over texts that can
+be 100,000 characters long, and parses each text once.
 """
 
 from __future__ import annotations
@@ -32,20 +34,15 @@ PARSED_TYPE = T.StructType([T.StructField("trace", TRACE_TYPE), T.StructField("o
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-def _char_count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, ch, ""))
+def _wrapped_array(text: Column) -> Column:
+    """The text parsed as the value of a one-field JSON object ``{"v": text}``."""
+    doc = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.from_json(doc, "struct<v:array<array<double>>>", _JSON_OPTIONS)["v"]
 
 
-def _valid(arr: Column, text: Column) -> Column:
-    n = F.size(arr)
-    pairs_ok = F.forall(arr, lambda p: (F.size(p) == 2) & p[0].isNotNull() & p[1].isNotNull())
-    shape_ok = (
-        text.rlike(r"\]\s*$")
-        & (_char_count(text, "[") == n + 1)
-        & (_char_count(text, "]") == n + 1)
-        & (_char_count(text, ",") == F.greatest(2 * n - 1, F.lit(0)))
-    )
-    return F.coalesce(arr.isNotNull() & pairs_ok & shape_ok, F.lit(False))
+def _no_object_syntax(text: Column) -> Column:
+    """True when the text holds no quote, colon or closing brace, none of which a polyline uses."""
+    return ~(text.contains('"') | text.contains(":") | text.contains("}"))
 
 
 def parse_polyline(text: Column) -> Column:
@@ -55,13 +52,17 @@ def parse_polyline(text: Column) -> Column:
     parsed once per row.
     """
     empty = F.array().cast(TRACE_TYPE)
+    clean = _no_object_syntax(text)
 
     def body(arr: Column) -> Column:
-        ok = _valid(arr, text)
-        pairs = F.transform(arr, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
-        return F.struct(F.when(ok, pairs).otherwise(empty).cast(TRACE_TYPE).alias("trace"), ok.alias("ok"))
-
-    return let(F.from_json(text, "array<array<double>>", _JSON_OPTIONS), body).cast(PARSED_TYPE)
+        pairs_ok = F.forall(arr, lambda p: (F.size(p) == 2) & F.get(p, 0).isNotNull() & F.get(p, 1).isNotNull())
+        pairs = F.transform(arr, lambda p: F.struct(F.get(p, 0).alias("lon"), F.get(p, 1).alias("lat")))
+        return let(
+            F.coalesce(clean & arr.isNotNull() & pairs_ok, F.lit(False)),
+            lambda ok: F.struct(F.when(ok, pairs).otherwise(empty).cast(TRACE_TYPE).alias("trace"), ok.alias("ok")),
+        )
+
+    return let(_wrapped_array(text), body).cast(PARSED_TYPE)
 
 
 def lenient_trace(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triplens.functions.calltype import call_type_name, derived_call_type
 from triplens.functions.geo import haversine_m, wgs84_geodesic_m
 from triplens.functions.timecols import epoch_to_ntz
+from triplens.functions.bind import with_columns_once
 from triplens.functions.trace import lenient_trace
 
 SAMPLE_SECONDS = 15
@@ -24,7 +25,9 @@ def parsed_log(log: DataFrame) -> DataFrame:
     Used by the analyses that need no surrogate id, so they skip the sort
     that numbering requires.
     """
-    return log.withColumn("trace", lenient_trace(F.col("polyline"))).withColumn("n_samples", F.size("trace"))
+    return with_columns_once(log, {"trace": lenient_trace(F.col("polyline"))}).withColumn(
+        "n_samples", F.size("trace")
+    )
 
 
 def _with_ends(df: DataFrame, trace_col: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplens.functions.bind import with_columns_once
 from triplens.functions.trace import lenient_trace, parse_polyline, strict_trace
 from triplens.functions.timecols import epoch_to_ntz
 from triplens.operators.ids import with_dense_id
@@ -37,7 +38,7 @@ def cleanse_trip_records(log: DataFrame) -> DataFrame:
     array of pairs of two numbers, else an empty array; ``trace_ok`` is false
     exactly when the text was replaced. The other eight columns are unchanged.
     """
-    parsed = log.withColumn("_parsed", parse_polyline(F.col("polyline")))
+    parsed = with_columns_once(log, {"_parsed": parse_polyline(F.col("polyline"))})
     return parsed.select(
         "trip_id",
         "call_type",
@@ -64,8 +65,8 @@ def build_trips_table(log: DataFrame, strict: bool = False, offset: Column | int
     ``polyline`` is ``array<struct<lon, lat>>`` in text order; an unreadable
     text gives an empty array (``strict=True`` fails the query instead).
     """
-    numbered = number_trips(log, offset)
     trace = strict_trace(F.col("polyline")) if strict else lenient_trace(F.col("polyline"))
+    numbered = with_columns_once(number_trips(log, offset), {"_trace": trace})
     return numbered.select(
         "trip_id",
         "original_trip_id",
@@ -77,7 +78,7 @@ def build_trips_table(log: DataFrame, strict: bool = False, offset: Column | int
         F.col("origin_stand").alias("stand_id"),
         "day_type",
         "missing_data",
-        trace.alias("polyline"),
+        F.col("_trace").alias("polyline"),
     )
 
 

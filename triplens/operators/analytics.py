@@ -40,8 +40,9 @@ def approx_fleet_counts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is the relative standard deviation of each sketch. Sketches merge
     by register-wise maximum, so the estimate does not depend on how the input
     is partitioned, and nothing is shuffled but one sketch per task.
+    Coordinates enter the sketch as one 64-bit hash of the pair.
     """
-    points = log_coordinates(log).agg(F.approx_count_distinct(F.struct("latitude", "longitude"), rsd))
+    points = log_coordinates(log).agg(F.approx_count_distinct(F.xxhash64("latitude", "longitude"), rsd))
     return log.agg(
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct("taxi_id", rsd).alias("taxis"),

@@ -163,15 +163,11 @@ def start_time_density(log: DataFrame, grid_points: int = 200, cut: float = 3.0)
     contrib = (
         counts.withColumn("k", params.scalar())
         .filter(k.isNotNull())
+        .select("k", "c", "timestamp", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("grid_index"))
         .select(
             "k",
-            F.posexplode(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(grid_points - 1)),
-                    lambda i: F.col("c")
-                    * F.exp(-F.pow((k["x0"] + i * k["dx"]) - F.col("timestamp"), 2) / (2 * F.pow(k["h"], 2))),
-                )
-            ).alias("grid_index", "w"),
+            "grid_index",
+            (F.col("c") * F.exp(-F.pow((k["x0"] + F.col("grid_index") * k["dx"]) - F.col("timestamp"), 2) / (2 * F.pow(k["h"], 2)))).alias("w"),
         )
     )
     return (

@@ -22,6 +22,9 @@ from triplens.plans.workspace import materialise
 from triplens.sources.store import STORE_TABLES
 from triplens.sources.trip_log import RAW_COLUMNS, TRIP_LOG_SCHEMA
 
+# Per-batch record of the largest trip and point ids stored so far.
+ID_TABLE = "_ids"
+
 
 def read_trip_stream(
     spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int = 1
@@ -61,8 +64,11 @@ def stream_trips_per_taxi(
     return writer.start()
 
 
-def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_root: str) -> dict[str, DataFrame]:
-    """Store rows for one micro-batch, numbered above everything earlier batches stored."""
+def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_root: str):
+    """Store rows for one micro-batch, numbered above everything earlier batches stored.
+
+    Returns the tables and the trip and point id offsets they start from.
+    """
 
     def earlier(name: str) -> DataFrame | None:
         try:
@@ -71,12 +77,16 @@ def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_ro
             return None
         return df.filter(F.col("batch_id") < batch_id)
 
-    prev_trip = earlier("trip")
+    prev_ids = earlier(ID_TABLE)
     prev_point = earlier("point")
-    trip_offset = F.lit(0) if prev_trip is None else F.coalesce(prev_trip.agg(F.max("trip_id")).scalar(), F.lit(0))
-    point_offset = F.lit(0) if prev_point is None else F.coalesce(prev_point.agg(F.max("point_id")).scalar(), F.lit(0))
+    if prev_ids is None:
+        trip_offset, point_offset = F.lit(0), F.lit(0)
+    else:
+        trip_offset = F.coalesce(prev_ids.agg(F.max("max_trip_id")).scalar(), F.lit(0))
+        point_offset = F.coalesce(prev_ids.agg(F.max("max_point_id")).scalar(), F.lit(0))
 
-    trips = N.build_trips_table(batch.select(*RAW_COLUMNS), offset=trip_offset.cast("long"))
+    trip_offset, point_offset = trip_offset.cast("long"), point_offset.cast("long")
+    trips = N.build_trips_table(batch.select(*RAW_COLUMNS), offset=trip_offset)
     trips = materialise(trips)
     samples = N.trip_samples(trips)
     coords = samples.select("latitude", "longitude").distinct()
@@ -86,7 +96,7 @@ def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_ro
     else:
         known = None
         fresh = coords
-    new_points = materialise(with_dense_id(fresh, ["latitude", "longitude"], "point_id", point_offset.cast("long")))
+    new_points = materialise(with_dense_id(fresh, ["latitude", "longitude"], "point_id", point_offset))
     lookup = new_points.select("latitude", "longitude", "point_id")
     if known is not None:
         lookup = known.unionByName(lookup)
@@ -96,7 +106,7 @@ def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_ro
         "origin_call": N.origin_call_table(trips),
         "origin_stand": N.origin_stand_table(trips),
         "trip": N.trip_header_table(trips),
-    }
+    }, trip_offset, point_offset
 
 
 def stream_ingest_trips(
@@ -115,17 +125,25 @@ def stream_ingest_trips(
     got when first stored. Returns the started query.
     """
 
+    def write(df: DataFrame, name: str, batch_id: int) -> None:
+        (
+            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(os.path.join(store_root, name))
+        )
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        tables = _batch_tables(spark, batch, batch_id, store_root)
+        tables, trip_offset, point_offset = _batch_tables(spark, batch, batch_id, store_root)
         for name in ["point", "path", "origin_call", "origin_stand", "trip"]:
-            (
-                tables[name]
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(os.path.join(store_root, name))
-            )
+            write(tables[name], name, batch_id)
+        # The largest ids so far, so that the next batch continues numbering without scanning the tables.
+        marker = spark.range(1).select(
+            F.coalesce(tables["trip"].agg(F.max("trip_id")).scalar(), trip_offset).cast("long").alias("max_trip_id"),
+            F.coalesce(tables["point"].agg(F.max("point_id")).scalar(), point_offset).cast("long").alias("max_point_id"),
+        )
+        write(marker, ID_TABLE, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

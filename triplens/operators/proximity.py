@@ -32,10 +32,17 @@ DEGREES_PER_METRE = 1 / 111000
 
 
 def _log_samples(log: DataFrame) -> DataFrame:
-    """(taxi_id, timestamp, idx, lon, lat) of every lenient sample of a raw log."""
-    return parsed_log(log).select(
-        "taxi_id", "timestamp", F.posexplode("trace").alias("idx", "p")
-    ).select("taxi_id", "timestamp", "idx", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
+    """(taxi_id, timestamp, idx, lon, lat) of every lenient sample of a raw log.
+
+    Rows with a null vehicle, time or coordinate can never pair, so they are
+    dropped before the two join sides branch off.
+    """
+    return (
+        parsed_log(log.filter(F.col("taxi_id").isNotNull() & F.col("timestamp").isNotNull()))
+        .select("taxi_id", "timestamp", F.posexplode("trace").alias("idx", "p"))
+        .select("taxi_id", "timestamp", "idx", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
+        .filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    )
 
 
 def _home(value: Column, width: float) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from triplens.functions.geo import wgs84_geodesic_m
 from triplens.operators import analytics as A
+from triplens.operators import measures as M
 from triplens.operators import normalize as N
 from triplens.operators import proximity as P
 from triplens.operators import store as ST
@@ -164,3 +166,25 @@ def test_strict_build_fails_on_bad_trace(spark):
     df = spark.createDataFrame([(1, "A", None, None, 1, 0, "A", False, "[[1,2],[3")], TRIP_LOG_SCHEMA)
     with pytest.raises(Exception):
         N.build_trips_table(df, strict=True).collect()
+
+
+def test_path_length_matches_brute_force(spark, odd):
+    import math
+
+    from triplens.operators import measures as M
+
+    trips = N.build_trips_table(_log(spark, odd))
+    got = {r.trip_id: r.path_m for r in M.trip_path_length(trips).collect()}
+
+    def hav(p, q):
+        phi1, phi2 = math.radians(p.lat), math.radians(q.lat)
+        a = math.sin((phi2 - phi1) / 2) ** 2 + math.cos(phi1) * math.cos(phi2) * math.sin(math.radians(q.lon - p.lon) / 2) ** 2
+        return 2 * 6371000.0 * math.asin(math.sqrt(a))
+
+    for r in trips.select("trip_id", "polyline").collect():
+        pts = r.polyline
+        want = None if not pts else sum(hav(a, b) for a, b in zip(pts, pts[1:]))
+        if want is None:
+            assert got[r.trip_id] is None
+        else:
+            assert abs(got[r.trip_id] - want) <= 1e-6 * max(1.0, want)

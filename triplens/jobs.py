@@ -297,3 +297,7 @@ def store_trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_invalid_trips_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge.purge_invalid_trips(spark, _stored(spark, data_dir), scratch_path(spark, "purged-store"))
+
+
+def trip_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.trip_path_length(_trips(spark, data_dir))

@@ -7,7 +7,7 @@ profiling rule counts the last sample too, ``n * 15`` s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplens.functions.calltype import call_type_name, derived_call_type
@@ -160,3 +160,32 @@ def sample_times(trips: DataFrame) -> DataFrame:
         F.col("p.lon").alias("longitude"),
         F.col("p.lat").alias("latitude"),
     )
+
+
+def trace_length_m(trace_col: str = "polyline") -> Column:
+    """Length driven along a trace: the sum of great-circle steps between consecutive samples.
+
+    0 for a trace of one sample, null for an empty one.
+    """
+    tr = F.col(trace_col)
+    n = F.size(tr)
+    steps = F.arrays_zip(F.slice(tr, 1, n - 1).alias("a"), F.slice(tr, 2, n - 1).alias("b"))
+    total = F.aggregate(
+        steps,
+        F.lit(0.0),
+        lambda acc, s: acc + haversine_m(s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"]),
+    )
+    return F.when(n >= 2, total).when(n == 1, F.lit(0.0))
+
+
+def trip_path_length(trips: DataFrame) -> DataFrame:
+    """Per trip: the length driven along its trace and the straight start-to-end distance, in metres."""
+    first = F.try_element_at(F.col("polyline"), F.lit(1))
+    last = F.try_element_at(F.col("polyline"), F.lit(-1))
+    return trips.select(
+        "trip_id",
+        "taxi_id",
+        F.size("polyline").cast("int").alias("n_samples"),
+        trace_length_m("polyline").alias("path_m"),
+        haversine_m(first["lon"], first["lat"], last["lon"], last["lat"]).alias("distance_m"),
+    )

@@ -411,6 +411,50 @@ LEFT JOIN stored_origin_stand s USING (trip_id)
 LEFT JOIN tr USING (trip_id)
 """
 
+_STORE_COLUMNS = {
+    "stored_trip": ["trip_id", "original_trip_id", "taxi_id", "start_time", "day_type", "missing_data"],
+    "stored_point": ["point_id", "latitude", "longitude"],
+    "stored_path": ["trip_id", "point_id", "idx"],
+    "stored_origin_call": ["trip_id", "caller_id"],
+    "stored_origin_stand": ["trip_id", "stand_id"],
+}
+
+
+def _key_rule(table: str, rule: str, cols: list[str]) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {table} "
+        f"WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols)})) AS violations"
+    )
+
+
+def _fk_rule(table: str, rule: str, col: str, parent: str, pcol: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS violations FROM {table} "
+        f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"
+    )
+
+
+STORE_CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
+    [
+        _key_rule("stored_trip", "pk_trip_id", ["trip_id"]),
+        _key_rule("stored_point", "pk_point_id", ["point_id"]),
+        _key_rule("stored_point", "unique_coordinate", ["latitude", "longitude"]),
+        _key_rule("stored_path", "pk_trip_id_idx", ["trip_id", "idx"]),
+        _fk_rule("stored_path", "fk_trip", "trip_id", "stored_trip", "trip_id"),
+        _fk_rule("stored_path", "fk_point", "point_id", "stored_point", "point_id"),
+        _key_rule("stored_origin_call", "pk_trip_id", ["trip_id"]),
+        _fk_rule("stored_origin_call", "fk_trip", "trip_id", "stored_trip", "trip_id"),
+        _key_rule("stored_origin_stand", "pk_trip_id", ["trip_id"]),
+        _fk_rule("stored_origin_stand", "fk_trip", "trip_id", "stored_trip", "trip_id"),
+    ]
+    + [
+        f"SELECT '{t}' AS table_name, 'not_null_{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+        for t, cols in _STORE_COLUMNS.items()
+        for c in cols
+    ]
+)
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -464,4 +508,5 @@ def reference_sql() -> dict[str, str]:
         "store_fleet_counts": STORE_FLEET_COUNTS_SQL,
         "store_trip_endpoints": STORE_TRIP_ENDPOINTS_SQL,
         "reassemble_trips_from_store": REASSEMBLE_TRIPS_FROM_STORE_SQL,
+        "store_constraint_audit": STORE_CONSTRAINT_AUDIT_SQL,
     }

@@ -14,7 +14,10 @@ nested-loop join would be quadratic, so samples are keyed by a grid cell
 
 Samples are de-duplicated per vehicle first (standing taxis repeat fixes,
 and repeated records repeat whole traces), and Spark's adaptive skew-join
-handling splits hot cells such as taxi stands. No sample ever meets a
+handling splits hot cells such as taxi stands. Both sides grow with the
+data, so the join is a sort-merge join by hint: the copies are made after
+the shuffle statistics Spark would use to decide on a broadcast, so a
+broadcast could be far larger than it looks. No sample ever meets a
 sample outside its neighbourhood, and the result is exact.
 """
 
@@ -46,7 +49,13 @@ def _log_samples(log: DataFrame) -> DataFrame:
 
 
 def _home(value: Column, width: float) -> Column:
-    return F.floor(value / F.lit(width)).cast("long")
+    """Cell index of ``value`` along one axis.
+
+    Declared non-null (inputs are never null here): a nullable join key
+    makes the optimizer add not-null filters to one join side only, and then
+    the two sides no longer share the exchange of the de-duplicated samples.
+    """
+    return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
 
 def _neighbour_offsets(value: Column, width: float, reach: float) -> Column:
@@ -85,7 +94,7 @@ def taxi_pairs_by_start_bucket(
         _log_samples(log)
         .select(
             "taxi_id",
-            F.floor(F.col("timestamp") / F.lit(bucket_seconds)).cast("long").alias("bucket"),
+            _home(F.col("timestamp"), bucket_seconds).alias("bucket"),
             "lon",
             "lat",
         )
@@ -114,7 +123,7 @@ def taxi_pairs_by_start_bucket(
         F.col("taxi_a") < F.col("taxi_b"),
         degree_distance(F.col("lon_a"), F.col("lat_a"), F.col("lon_b"), F.col("lat_b")) <= F.lit(r),
     ]
-    return probe.join(build, cond).select("taxi_a", "taxi_b").distinct()
+    return probe.join(build.hint("merge"), cond).select("taxi_a", "taxi_b").distinct()
 
 
 def _ecef(lon: Column, lat: Column) -> dict[str, Column]:
@@ -180,4 +189,4 @@ def taxi_encounters(
         F.abs(F.col("t_a") - F.col("t_b")) <= seconds,
         haversine_m(F.col("lon_a"), F.col("lat_a"), F.col("lon_b"), F.col("lat_b")) <= F.lit(float(meters)),
     ]
-    return probe.join(build, cond).select("taxi_a", "taxi_b").distinct()
+    return probe.join(build.hint("merge"), cond).select("taxi_a", "taxi_b").distinct()

@@ -29,12 +29,13 @@ def with_dense_id(
     """Add ``id_col`` = offset + 1..N following ``order`` (ascending, nulls first).
 
     ``offset`` may be a literal or a scalar column (for example the largest
-    id already stored). The output is range-partitioned on ``order``.
+    id already stored). The output is range-partitioned on ``order`` into
+    ``num_partitions`` parts (default ``spark.sql.shuffle.partitions``). The
+    count is fixed so that adaptive execution cannot coalesce the partitions
+    differently for the rows and for their per-task counts.
     """
-    if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *order)
-    else:
-        ranged = df.repartitionByRange(*order)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order)
     tagged = (
         ranged.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplens.llm.packing import pack_documents
+from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.tokenizer import default_tokenizer
 
 
@@ -17,3 +19,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), default_tokenizer())
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, whether it passes 1024, and how much of it fits in them."""
+    counts = prefix_token_counts(table(spark, folder, "documents"), default_tokenizer(), 1024)
+    over = (F.col("n_tokens") > 1024).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over, "fitting_chars")

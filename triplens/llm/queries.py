@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.tokenizer import default_tokenizer
@@ -26,3 +27,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = prefix_token_counts(table(spark, folder, "documents"), default_tokenizer(), 1024)
     over = (F.col("n_tokens") > 1024).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over, "fitting_chars")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.9 or more."""
+    return link_near_vectors(table(spark, folder, "embeddings"), cosine=0.9)

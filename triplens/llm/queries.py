@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.prefix_counts import prefix_token_counts
+from triplens.llm.secret_scan import BASE_RULES, scan_versions
+from triplens.llm.spans import count_of, span_digest, span_list
 from triplens.llm.tokenizer import default_tokenizer
+from triplens.plans.workspace import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +35,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings at a cosine of 0.9 or more."""
     return link_near_vectors(table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with a ledger of its own for the run."""
+    ledger = scratch_path(spark, "secret-ledger")
+    found = scan_versions(table(spark, folder, "documents"), ledger, ["doc_id"])
+    base = [rule.kind for rule in BASE_RULES]
+    return found.select(
+        "doc_id",
+        *[count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in base],
+        span_digest(F.col("spans"), base).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )

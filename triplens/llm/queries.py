@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplens.llm.contamination import find_contamination
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.prefix_counts import prefix_token_counts
@@ -48,3 +49,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         span_digest(F.col("spans"), base).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in every document: 13-word windows, from 5 % of the words on."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    items = F.col("items")
+    return find_contamination(docs, benchmark, n=13, least_share=0.05).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -23,6 +23,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def word_count(text: Column) -> Column:
+    """How many words ``words_of`` gives, without making them."""
+    either_case = SEPARATORS.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), either_case), "")).cast("long")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared checkpoint folder, read back.
 

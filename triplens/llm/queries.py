@@ -12,6 +12,7 @@ from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.secret_scan import BASE_RULES, scan_versions
+from triplens.llm.similar_texts import link_similar_texts
 from triplens.llm.spans import count_of, span_digest, span_list
 from triplens.llm.tokenizer import default_tokenizer
 from triplens.plans.workspace import scratch_path
@@ -63,3 +64,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of documents that share 0.8 or more of their five-word sequences."""
+    return link_similar_texts(table(spark, folder, "documents"), threshold=0.8, n=5)

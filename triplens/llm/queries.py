@@ -15,6 +15,7 @@ from triplens.llm.secret_scan import BASE_RULES, scan_versions
 from triplens.llm.similar_texts import link_similar_texts
 from triplens.llm.spans import count_of, span_digest, span_list
 from triplens.llm.tokenizer import default_tokenizer
+from triplens.llm.toxicity import score_toxicity
 from triplens.plans.workspace import scratch_path
 
 
@@ -69,3 +70,13 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of documents that share 0.8 or more of their five-word sequences."""
     return link_similar_texts(table(spark, folder, "documents"), threshold=0.8, n=5)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    score = F.col("toxicity")
+    return score_toxicity(docs.select("doc_id", "text"), labels, usable=~held_out).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplens.llm.contamination import find_contamination
+from triplens.llm.licenses import scan_licenses
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.prefix_counts import prefix_token_counts
@@ -80,3 +81,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs.select("doc_id", "text"), labels, usable=~held_out).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    starts = F.col("starts")
+    return scan_licenses(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

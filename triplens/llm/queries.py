@@ -11,6 +11,7 @@ from triplens.llm.contamination import find_contamination
 from triplens.llm.licenses import scan_licenses
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
+from triplens.llm.passages import remove_repeated_passages
 from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.secret_scan import BASE_RULES, scan_versions
 from triplens.llm.similar_texts import link_similar_texts
@@ -96,3 +97,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in every document without the 20-word passages that stand earlier."""
+    docs = table(spark, folder, "documents")
+    return remove_repeated_passages(docs, window=20, period=13, keep_text=False)

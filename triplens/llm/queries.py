@@ -12,6 +12,7 @@ from triplens.llm.licenses import scan_licenses
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.passages import remove_repeated_passages
+from triplens.llm.personal_data import KINDS, find_personal_data
 from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.secret_scan import BASE_RULES, scan_versions
 from triplens.llm.similar_texts import link_similar_texts
@@ -103,3 +104,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in every document without the 20-word passages that stand earlier."""
     docs = table(spark, folder, "documents")
     return remove_repeated_passages(docs, window=20, period=13, keep_text=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the terms that give it away."""
+    found, spans = find_personal_data(table(spark, folder, "documents")), F.col("spans")
+    return found.select(
+        "doc_id",
+        *[count_of(spans, kind).alias(f"n_{kind}") for kind in KINDS],
+        span_digest(spans, list(KINDS)).alias("base_sha256"),
+        span_list(spans).alias("spans"),
+    )

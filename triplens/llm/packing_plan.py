@@ -31,26 +31,20 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.concatenate(rows)
 
 
-def _solve(design: np.ndarray, target: np.ndarray) -> np.ndarray:
-    gram = design.T @ design
-    gram[np.diag_indices_from(gram)] += 1e-7
-    return np.linalg.solve(gram, design.T @ target)
-
-
 def fit_counts(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 16) -> np.ndarray:
     """Repeat counts x >= 0 of the patterns with small squared error against the histogram.
 
-    An active-set method: each round lets in the patterns that reduce the error
-    most, no two of them sharing a length, solves for the active ones, and
-    drops those whose count would turn negative.
+    Errors at long lengths weigh far more, because short documents that are left
+    over still fit into gaps later. An active-set method: each round lets in the patterns
+    that reduce the error most, no two of them sharing a length, solves for the
+    active ones, and drops those whose count would be negative.
     """
-    target = histogram.astype(float)
-    target[0] = 0
-    counts = np.zeros(len(patterns))
-    active = np.zeros(len(patterns), bool)
-    residual = target.copy()
+    weight = (np.arange(len(histogram)) / (len(histogram) - 1)) ** 4
+    target = histogram * weight
+    active = np.zeros(0, int)
+    solved, residual = np.zeros(0), target
     for _ in range(rounds):
-        gain = residual[patterns].sum(axis=1)
+        gain = (residual * weight)[patterns].sum(axis=1)
         gain[active] = 0
         order = np.argsort(-gain)[: 8 * len(histogram)]
         used, new = set(), []
@@ -61,27 +55,21 @@ def fit_counts(patterns: np.ndarray, histogram: np.ndarray, rounds: int = 16) ->
                 new.append(p)
         if not new:
             break
-        active[new] = True
-        while True:
-            chosen = np.flatnonzero(active)
-            design = np.zeros((len(histogram), len(chosen)))
-            for column in patterns[chosen].T:
-                np.add.at(design, (column, np.arange(len(chosen))), 1)
-            design[0] = 0
-            solved = _solve(design, target)
-            negative = solved <= 1e-9
-            if not negative.any():
+        active = np.concatenate([active, np.array(new)])
+        while len(active):
+            design = np.zeros((len(histogram), len(active)))
+            for column in patterns[active].T:
+                np.add.at(design, (column, np.arange(len(active))), weight[column])
+            gram = design.T @ design
+            gram[np.diag_indices_from(gram)] += 1e-7
+            solved = np.linalg.solve(gram, design.T @ target)
+            positive = solved > 1e-9
+            if positive.all():
                 break
-            # Step towards the solution only as far as every count stays at zero or more.
-            old = counts[chosen]
-            step = np.min(old[negative] / np.maximum(old[negative] - solved[negative], 1e-12))
-            moved = old + step * (solved - old)
-            gone = (moved <= 1e-9) & negative if step > 0 else negative
-            counts[chosen] = np.where(gone, 0, moved)
-            active[chosen[gone]] = False
-        counts[:] = 0
-        counts[chosen] = solved
-        residual = target - design @ solved
+            active = active[positive]
+        residual = target - design @ solved if len(active) else target
+    counts = np.zeros(len(patterns))
+    counts[active] = solved[: len(active)]
     return counts
 
 

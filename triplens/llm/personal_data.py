@@ -188,7 +188,7 @@ def sanitise(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     """``docs`` with personal data and revealing terms replaced in the text, all else as it is."""
     found = find_personal_data(docs, id_column=id_column, text_column=text_column, **options)
     found = found.where(F.size("spans") > 0).select(F.col(id_column).alias("_id"), "text_hash", "spans").distinct()
-    text = F.col(text_column)
-    same = docs[id_column].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_column]) == found["text_hash"])
-    replaced = F.when(F.col("spans").isNotNull(), replace_spans(text, F.col("spans"))).otherwise(text)
-    return docs.join(found, same, "left").withColumn(text_column, replaced).select(docs.columns)
+    text, spans = docs[text_column], found["spans"]
+    same = docs[id_column].eqNullSafe(found["_id"]) & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["text_hash"])
+    replaced = F.when(spans.isNotNull(), replace_spans(text, spans)).otherwise(text).alias(text_column)
+    return docs.join(found, same, "left").select([replaced if c == text_column else docs[c] for c in docs.columns])

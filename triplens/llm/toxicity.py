@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplens.llm.deobfuscation import Restorer, count_letter_triples
-from triplens.llm.tables import written
+from triplens.llm.tables import unused_name, written
 
 WORDS = re.compile(r"[^\W\d_]+")
 STEM = 4
@@ -74,6 +74,7 @@ def score_toxicity(
     least_odds: float = 3.0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    score_column: str = "toxicity",
 ) -> DataFrame:
     """A toxicity score from 0 to 1 for every text, learned from labelled ones.
 
@@ -82,19 +83,20 @@ def score_toxicity(
     ``training_rows`` labels, picked by a hash of the id, teach a naive Bayes
     model which words and stems tell toxic texts; texts that occur twice teach
     once. Disguised words are restored under a letter model counted over all of
-    ``docs`` and stand beside the words as written. Returns ``docs`` with a
-    ``toxicity`` column; a null or empty text has the score of one without any
-    telling word.
+    ``docs`` and stand beside the words as written. Returns ``docs`` with the
+    score in ``score_column``, which replaces a column of that name; a null or
+    empty text has the score of one without any telling word.
     """
-    triples = count_letter_triples(docs.select(F.col(text_column).alias("text")))
+    texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("text"))
+    triples = count_letter_triples(texts)
     sample = labels.where(F.col("toxic").isin(0, 1) & F.col(id_column).isNotNull())
     if usable is not None:
         sample = sample.where(usable)
     sample = sample.select(F.col(id_column).alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("_id"), "_id").limit(training_rows)
     # At most training_rows ids and labels, so broadcasting them is safe.
-    labelled = docs.join(F.broadcast(sample), docs[id_column] == F.col("_id"))
-    labelled = labelled.select("toxic", docs[text_column].alias("text")).dropDuplicates(["text"])
+    labelled = texts.join(F.broadcast(sample), texts["_doc"] == sample["_id"])
+    labelled = labelled.select("toxic", "text").dropDuplicates(["text"])
     weights, base = feature_weights(labelled, triples, least_share, least_odds)
 
     @F.pandas_udf("double")
@@ -106,10 +108,11 @@ def score_toxicity(
             ]
             yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
 
-    return docs.withColumn("toxicity", score(text_column))
+    return docs.withColumn(score_column, score(text_column))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:
     """``docs`` without the texts that score ``threshold`` or more."""
-    scored = score_toxicity(docs, labels, **options)
-    return scored.where(F.col("toxicity") < threshold).select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    scored = score_toxicity(docs, labels, score_column=score, **options)
+    return scored.where(F.col(score) < threshold).drop(score)

@@ -69,14 +69,14 @@ def tokenised_pieces(
     return docs.select(id_column, text_column).mapInArrow(encode, T.StructType(fields))
 
 
-def pack(pieces: DataFrame, max_tokens: int = 2048, rows_per_task: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, max_tokens: int = 2048, bytes_per_group: int = 32 << 20) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``max_tokens``.
 
     Only the histogram of lengths reaches Spark's driver, where the patterns
     are planned. The pieces of one length are then numbered and the n-th takes
     the n-th place that the plan has for that length. Numbering runs in groups
-    of about ``rows_per_task`` rows, so that a length shared by a third of all
-    pieces spreads over many tasks. ``pieces`` is read several times and must
+    of about ``bytes_per_group``, token ids included where the pieces carry
+    them, so that a length shared by a third of all pieces spreads over many tasks. ``pieces`` is read several times and must
     give the same rows each time, as a written table does.
     """
     spark = pieces.sparkSession
@@ -98,7 +98,8 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, rows_per_task: int = 100_000
         places, "length long, first long, beyond long, shift long, offset long"
     )
 
-    groups = max(1, -(-int(histogram.sum()) // rows_per_task))
+    row_bytes = 4 * max_tokens if "ids" in pieces.columns else 100
+    groups = -(-int(histogram.sum()) * row_bytes // bytes_per_group) or 1
     keys = [c for c in pieces.columns if c not in ("length", "ids")]
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,17 +11,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from triplens.functions.geo import wgs84_geodesic_m
+from triplens.functions.rounding import round_ratio
 from triplens.operators import analytics as A
 from triplens.operators import measures as M
 from triplens.operators import normalize as N
 from triplens.operators import proximity as P
 from triplens.operators import store as ST
 from triplens.operators.ids import with_dense_id
+from triplens.operators.store import reassemble_trips_from_store, store_constraint_audit
 from triplens.plans import files, load, purge, report
-from triplens.plans.append import append_trip_batch
+from triplens.plans.append import append_trip_batch, new_records, read_appended_store
 from triplens.plans.validate import InvalidRecordsError, validate_trip_records
-from triplens.sources.store import STORED_LAYOUT, read_store, write_store_table
-from triplens.sources.trip_log import TRIP_LOG_SCHEMA, read_trip_log, read_trips_csv
+from triplens.sources.store import STORED_LAYOUT, read_store
+from triplens.sources.trip_log import TRIP_LOG_SCHEMA, read_trip_log, read_trips_csv, write_trips_csv
 
 
 def _log(spark, folder):
@@ -42,7 +44,7 @@ def test_dense_ids_match_row_number(spark):
     rnd = random.Random(7)
     data = [(rnd.randint(0, 50), rnd.choice(["a", "b", None])) for _ in range(500)]
     df = spark.createDataFrame(data, "k int, s string").repartition(7)
-    got = with_dense_id(df, ["k", "s"], "id", offset=10, num_partitions=5)
+    got = with_dense_id(df, ["k", "s"], "id", F.floor(F.col("k") / 3), offset=10)
     want = df.withColumn("id", F.row_number().over(Window.orderBy("k", "s")) + 10)
     assert _bag(got.select("k", "s", "id")) == _bag(want.select("k", "s", "id"))
 
@@ -72,19 +74,74 @@ def test_legacy_load_quantises(spark, sf0001, scratch_dir):
     assert points.select("latitude", "longitude").distinct().count() == counts["point"]
 
 
-def test_append_replay_adds_nothing(spark, sf0001, scratch_dir):
-    for name, df in read_store(spark, sf0001, STORED_LAYOUT).items():
-        write_store_table(df, scratch_dir, name)
+class Stopped(Exception):
+    pass
+
+
+def _stop(*_args, **_kwargs):
+    raise Stopped
+
+
+@pytest.mark.parametrize("step", ["point_table", "path_table", "origin_call_table", "trip_header_table"])
+def test_append_completes_after_any_stop(spark, sf0001, scratch_dir, monkeypatch, step):
     log = _log(spark, sf0001)
-    first = dict(_bag(append_trip_batch(spark, log, scratch_dir)))
-    assert first["trip"] > 0 and first["path"] > 0
-    again = dict(_bag(append_trip_batch(spark, log, scratch_dir)))
-    assert set(again.values()) == {0}
-    store = read_store(spark, scratch_dir)
+    half = log.filter(F.col("taxi_id") % 2 == 0)
+    append = lambda batch: dict(_bag(append_trip_batch(spark, batch, sf0001, scratch_dir, STORED_LAYOUT)))
+    stored = read_store(spark, sf0001, STORED_LAYOUT)
+    with monkeypatch.context() as patch:
+        patch.setattr(N, step, _stop)
+        with pytest.raises(Stopped):
+            append(log)
+    assert {n: df.count() for n, df in read_appended_store(spark, sf0001, scratch_dir, STORED_LAYOUT).items()} == {
+        n: df.count() for n, df in stored.items()
+    }
+    # Another batch comes first, then the stopped one again, and then once more.
+    first, second = append(half), append(log)
+    assert set(append(log).values()) == {0}
+    new = new_records(log, stored["trip"])
+    assert first["trip"] + second["trip"] == new.count()
+
+    store = read_appended_store(spark, sf0001, scratch_dir, STORED_LAYOUT)
     assert store["trip"].select("trip_id").distinct().count() == store["trip"].count()
-    dup_coords = store["point"].groupBy("latitude", "longitude").count().filter("count > 1").count()
-    stored_dups = read_store(spark, sf0001, STORED_LAYOUT)["point"].groupBy("latitude", "longitude").count()
-    assert dup_coords == stored_dups.filter("count > 1").count()
+    largest = stored["trip"].agg(F.max("trip_id")).first()[0]
+    added = reassemble_trips_from_store(store).filter(F.col("trip_id") > largest)
+    columns = ["original_trip_id", "taxi_id", "start_time", "caller_id", "stand_id", "polyline"]
+    as_text = lambda df: _bag(df.select(*columns[:-1], F.to_json("polyline")))
+    assert as_text(added) == as_text(N.build_trips_table(new))
+
+
+def test_csv_keeps_every_text(spark, scratch_dir):
+    texts = [None, "", " a ", "b\nc", 'say "x", y', "\t", "[[1.0, 2.0],\n[1.0, 2.0]]"]
+    rows = [(i, t, None, 3, 5, i, t, None, t) for i, t in enumerate(texts)]
+    log = spark.createDataFrame(rows, TRIP_LOG_SCHEMA)
+    write_trips_csv(log, os.path.join(scratch_dir, "csv"), rows_per_file=2)
+    assert _bag(read_trips_csv(spark, os.path.join(scratch_dir, "csv"))) == _bag(log)
+
+
+def test_ratios_round_exactly_for_large_divisors(spark):
+    rnd = random.Random(4)
+    pairs = [(10000, 2000001), (4975, 1000), (-4975, 1000), (5, 0), (2**62, 3)]
+    pairs += [(rnd.randrange(-(10**12), 10**12), rnd.randrange(1, 10**10)) for _ in range(200)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    for n, d, got in df.select("n", "d", round_ratio(F.col("n"), F.col("d"))).collect():
+        want = None if d == 0 else (1 if n >= 0 else -1) * ((200 * abs(n) + d) // (2 * d)) / 100
+        assert got == want, (n, d)
+
+
+def test_distances_between_nearly_opposite_points(spark):
+    ends = [(0.0, 0.0, 179.5, 0.5, 19936288.579), (0.0, 0.0, 179.7, 0.5, 19944127.421), (0.0, 0.0, 180.0, 0.0, 20003931.459)]
+    ends += [(30.0, 90.0, 0.0, -90.0, 20003931.459), (1.0, 2.0, 1.0, 2.0, 0.0)]
+    df = spark.createDataFrame(ends, "a double, b double, c double, d double, m double")
+    for want, got in df.select("m", wgs84_geodesic_m(*[F.col(c) for c in "abcd"])).collect():
+        assert got == pytest.approx(want, abs=0.01)
+
+
+def test_null_keys_are_not_key_violations(spark, sf0001):
+    store = read_store(spark, sf0001, STORED_LAYOUT)
+    store["origin_call"] = spark.createDataFrame([(1, 5), (2, 5), (None, 5), (2, 6)], store["origin_call"].schema)
+    found = {(r.table_name, r.rule): r.violations for r in store_constraint_audit(store).collect()}
+    assert found["stored_origin_call", "pk_trip_id"] == 1
+    assert found["stored_origin_call", "not_null_trip_id"] == 1
 
 
 def test_purge_is_idempotent(spark, sf001, scratch_dir):

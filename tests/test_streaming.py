@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from triplens import jobs
 from triplens.operators import analytics as A
 from triplens.plans import load
 from triplens.sources.trip_log import read_trip_log
@@ -55,3 +58,27 @@ def test_ingest_survives_restart(spark, sf0001, scratch_dir):
     store = S.ingested_store(spark, store_root)
     assert store["point"].select("latitude", "longitude").distinct().count() == store["point"].count()
     assert store["trip"].select("trip_id").distinct().count() == store["trip"].count()
+
+
+@pytest.mark.parametrize("kind", ["file", "folder", "no callers", "empty"])
+def test_stream_jobs_read_any_log(spark, sf0001, scratch_dir, kind):
+    log = read_trip_log(spark, os.path.join(sf0001, "trip_log.parquet")).limit(60)
+    if kind == "no callers":
+        log = log.withColumn("origin_call", F.lit(None).cast("int"))
+    path = os.path.join(scratch_dir, "trip_log.parquet")
+    log.limit(0 if kind == "empty" else 60).repartition(3).write.parquet(path)
+    if kind == "file":
+        [part] = glob.glob(os.path.join(_one_part(spark, path, scratch_dir), "part-*.parquet"))
+        folder = os.path.join(scratch_dir, "single")
+        os.makedirs(folder)
+        os.rename(part, os.path.join(folder, "trip_log.parquet"))
+        scratch_dir = folder
+    counts = jobs.stream_trips_per_taxi(spark, scratch_dir)
+    assert _bag(counts) == _bag(jobs.trips_per_taxi(spark, scratch_dir))
+    assert _bag(jobs.stream_ingest_trips(spark, scratch_dir)) == _bag(jobs.load_trip_store(spark, scratch_dir))
+
+
+def _one_part(spark, path, scratch_dir):
+    target = os.path.join(scratch_dir, "one")
+    spark.read.parquet(path).coalesce(1).write.parquet(target)
+    return target

@@ -3,7 +3,8 @@
 * ``haversine_m``: great-circle distance on a sphere (radius 6,371,000 m).
 * ``degree_distance``: planar Euclidean distance in degrees.
 * ``wgs84_geodesic_m``: shortest path on the WGS-84 ellipsoid by Vincenty's
-  inverse formula, iterated inside ``aggregate`` so it stays in the JVM.
+  inverse formula, iterated inside ``aggregate``, and by a search between nearly
+  opposite points, all in the JVM.
 """
 
 from __future__ import annotations
@@ -37,15 +38,54 @@ def degree_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> C
     return F.sqrt(F.pow(lon1 - lon2, 2) + F.pow(lat1 - lat2, 2))
 
 
-def wgs84_geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, iterations: int = 12) -> Column:
+def wgs84_geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Ellipsoidal distance in metres between two (lon, lat) points in degrees.
 
+    Vincenty's method where it converges. Between points that are nearly
+    opposite each other it does not; there, the distance is the least length
+    of a path by way of a point a quarter round the globe, and for both halves
+    the method does converge. Null inputs give null.
+    """
+    return F.coalesce(_vincenty_m(lon1, lat1, lon2, lat2), _by_way_of_quarter_m(lon1, lat1, lon2, lat2))
+
+
+def _by_way_of_quarter_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Least sum of the distances to and from a point 90 degrees from the first one.
+
+    The direction of that point is searched for: first every five degrees, then
+    around the best direction so far in steps that halve each time.
+    """
+
+    def length(degrees: Column) -> Column:
+        theta, phi = F.radians(degrees), F.radians(lat1)
+        lat = F.asin(F.cos(phi) * F.cos(theta))
+        lon = F.radians(lon1) + F.atan2(F.sin(theta) * F.cos(phi), -F.sin(phi) * F.sin(lat))
+        return let(
+            F.struct(F.degrees(lon).alias("lon"), F.degrees(lat).alias("lat")),
+            lambda m: _vincenty_m(lon1, lat1, m["lon"], m["lat"]) + _vincenty_m(m["lon"], m["lat"], lon2, lat2),
+        )
+
+    def best(directions: Column) -> Column:
+        lengths = F.transform(directions, lambda d: F.struct(length(d).alias("m"), d.alias("at")))
+        return F.array_min(F.filter(lengths, lambda x: x["m"].isNotNull()))
+
+    def closer(found: Column, k: Column) -> Column:
+        step = F.lit(5.0) / F.pow(F.lit(2.0), k)
+        return best(F.array(found["at"] - step, found["at"], found["at"] + step))
+
+    start = best(F.transform(F.sequence(F.lit(0), F.lit(71)), lambda i: i * F.lit(5.0)))
+    there = lon1.isNotNull() & lat1.isNotNull() & lon2.isNotNull() & lat2.isNotNull()
+    return F.when(there, F.aggregate(F.sequence(F.lit(1), F.lit(18)), start, closer)["m"])
+
+
+def _vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, iterations: int = 12) -> Column:
+    """Ellipsoidal distance, or null where the method does not converge.
+
     Vincenty's inverse method. The longitude on the auxiliary sphere is
     refined a fixed number of times with ``aggregate(sequence(...))``; each
     step is the standard update, so a converged value stays put. Shared
     terms are bound once with ``let`` to keep the expression small. Identical
-    points give 0; a null input gives null. Near-antipodal pairs, where the
-    method does not converge, give null rather than a wrong number.
+    points give 0; a null input gives null.
     """
     a, b, f = WGS84_A, WGS84_B, WGS84_F
     u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
@@ -55,7 +95,7 @@ def wgs84_geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, ite
         F.cos(u1).alias("cu1"),
         F.sin(u2).alias("su2"),
         F.cos(u2).alias("cu2"),
-        F.radians(lon2 - lon1).alias("L"),
+        F.atan2(F.sin(F.radians(lon2 - lon1)), F.cos(F.radians(lon2 - lon1))).alias("L"),
     )
 
     def terms(s: Column, lam: Column) -> Column:
@@ -126,7 +166,7 @@ def wgs84_geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, ite
                 )
             )
             dist = F.lit(b) * big_a * (t["sigma"] - delta)
-            converged = F.abs(step(s, lam) - lam) < F.lit(1e-12)
+            converged = (F.abs(step(s, lam) - lam) < F.lit(1e-12)) & (F.abs(lam) <= math.pi)
             return F.when(converged, dist)
 
         return let(terms(s, lam), from_terms)

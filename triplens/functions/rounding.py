@@ -22,8 +22,10 @@ def round_ratio(num: Column, den: Column, dp: int = 2) -> Column:
     scale = 10**dp
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(n) * (2 * scale) + d) / (d * 2))
-    return F.when(d > 0, (F.signum(n) * q / F.lit(scale)).cast("double"))
+    # Without its remainder the dividend is a multiple of the divisor, so no digit is lost.
+    dividend, divisor = F.abs(n) * (2 * scale) + d, d * 2
+    q = (dividend - dividend % divisor) / divisor
+    return F.when(d > 0, (F.when(n < 0, -q).otherwise(q) / F.lit(scale)).cast("double"))
 
 
 def round_double(x: Column, dp: int = 2) -> Column:

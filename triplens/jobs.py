@@ -18,7 +18,7 @@ from triplens.operators import normalize as N
 from triplens.operators import profile as PR
 from triplens.operators import proximity as PX
 from triplens.operators import store as ST
-from triplens.plans import files, load, purge, report, validate
+from triplens.plans import append, files, load, purge, report, validate
 from triplens.plans.profile import profile_trip_log as _profile
 from triplens.plans.workspace import scratch_path
 from triplens.sources.store import STORED_LAYOUT, read_store
@@ -36,6 +36,10 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.build_trips_table(_log(spark, data_dir))
 
 
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.trip_headers(_log(spark, data_dir))
+
+
 def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_store(spark, data_dir, STORED_LAYOUT)
 
@@ -120,15 +124,15 @@ def cleanse_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.trip_header_table(_trips(spark, data_dir))
+    return N.trip_header_table(_headers(spark, data_dir))
 
 
 def origin_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.origin_call_table(_trips(spark, data_dir))
+    return N.origin_call_table(_headers(spark, data_dir))
 
 
 def origin_stand_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.origin_stand_table(_trips(spark, data_dir))
+    return N.origin_stand_table(_headers(spark, data_dir))
 
 
 def trip_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +170,7 @@ def trip_geodesic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.trip_call_types(_trips(spark, data_dir))
+    return M.trip_call_types(_headers(spark, data_dir))
 
 
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +183,7 @@ def sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiling.
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.preview_trips(_trips(spark, data_dir))
+    return PR.preview_trips(_log(spark, data_dir))
 
 
 def trip_id_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +251,11 @@ def legacy_load_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.legacy_load_trip_store(spark, _log(spark, data_dir), scratch_path(spark, "legacy-store"))
 
 
+def append_trip_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    batches = scratch_path(spark, "batches")
+    return append.append_trip_batch(spark, _log(spark, data_dir), data_dir, batches, STORED_LAYOUT)
+
+
 def validate_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     target = os.path.join(scratch_path(spark, "quarantine"), "quarantine")
     return validate.validate_trip_records(_log(spark, data_dir), target)
@@ -263,15 +272,15 @@ def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trips_per_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-counts")
-    stream = S.read_trip_stream(spark, data_dir, TRIP_LOG_FILE)
+    stream = S.read_trip_stream(spark, os.path.join(data_dir, TRIP_LOG_FILE))
     query = S.stream_trips_per_taxi(spark, stream, os.path.join(root, "checkpoint"), os.path.join(root, "counts"))
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(root, "counts"))
+    return S.published_counts(spark, os.path.join(root, "counts"))
 
 
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-store")
-    stream = S.read_trip_stream(spark, data_dir, TRIP_LOG_FILE)
+    stream = S.read_trip_stream(spark, os.path.join(data_dir, TRIP_LOG_FILE))
     store_root = os.path.join(root, "store")
     query = S.stream_ingest_trips(spark, stream, os.path.join(root, "checkpoint"), store_root)
     query.awaitTermination()

@@ -23,8 +23,10 @@ def parsed_log(log: DataFrame) -> DataFrame:
     """Raw records with their lenient trace as ``trace`` and its length ``n_samples``.
 
     Used by the analyses that need no surrogate id, so they skip the sort
-    that numbering requires.
+    that numbering requires. A log that is parsed already stays as it is.
     """
+    if "trace" in log.columns:
+        return log
     return with_columns_once(log, {"trace": lenient_trace(F.col("polyline"))}).withColumn(
         "n_samples", F.size("trace")
     )

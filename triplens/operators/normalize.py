@@ -53,33 +53,52 @@ def cleanse_trip_records(log: DataFrame) -> DataFrame:
     )
 
 
-def number_trips(log: DataFrame, offset: Column | int = 0) -> DataFrame:
-    """Raw records with ``original_trip_id`` (the source id) and a surrogate ``trip_id``."""
-    src = log.withColumnRenamed("trip_id", "original_trip_id")
-    return with_dense_id(src, [F.col(c).asc_nulls_first() for c in TRIP_ORDER], "trip_id", offset)
+def number_trips(log: DataFrame, offset: Column | int = 0, bucket_seconds: int = 60) -> DataFrame:
+    """Raw records with ``original_trip_id`` (the source id) and a surrogate ``trip_id``.
 
+    Records are sorted among those that start in the same ``bucket_seconds``.
+    Without its trace text a log gives the same table: records that only the
+    text tells apart then have equal rows.
+    """
+    src = log.withColumnRenamed("trip_id", "original_trip_id")
+    order = [F.col(c).asc_nulls_first() for c in TRIP_ORDER if c in src.columns]
+    return with_dense_id(src, order, "trip_id", F.floor(F.col("timestamp") / bucket_seconds), offset)
 
-def build_trips_table(log: DataFrame, strict: bool = False, offset: Column | int = 0) -> DataFrame:
-    """The canonical table: one row per record with typed header, origins and trace.
 
-    ``polyline`` is ``array<struct<lon, lat>>`` in text order; an unreadable
-    text gives an empty array (``strict=True`` fails the query instead).
-    """
-    trace = strict_trace(F.col("polyline")) if strict else lenient_trace(F.col("polyline"))
-    numbered = with_columns_once(number_trips(log, offset), {"_trace": trace})
-    return numbered.select(
-        "trip_id",
-        "original_trip_id",
-        "taxi_id",
+def header_columns() -> list[Column]:
+    """Typed header fields and origins, from the raw columns."""
+    return [
         F.col("timestamp").alias("start_epoch"),
         epoch_to_ntz(F.col("timestamp")).alias("start_time"),
         F.col("call_type").alias("raw_call_type"),
         F.col("origin_call").alias("caller_id"),
         F.col("origin_stand").alias("stand_id"),
-        "day_type",
-        "missing_data",
-        F.col("_trace").alias("polyline"),
-    )
+        F.col("day_type"),
+        F.col("missing_data"),
+    ]
+
+
+def trip_headers(log: DataFrame) -> DataFrame:
+    """The canonical table without traces, whose texts are neither moved nor parsed."""
+    numbered = number_trips(log.drop("polyline", "trace", "n_samples"))
+    return numbered.select("trip_id", "original_trip_id", "taxi_id", *header_columns())
+
+
+def build_trips_table(log: DataFrame, strict: bool = False, offset: Column | int = 0) -> DataFrame:
+    """The canonical table: one row per record with typed header, origins and trace.
+
+    ``polyline`` is ``array<struct<lon, lat>>`` in text order; an unreadable
+    text gives an empty array (``strict=True`` fails the query instead). A log
+    that ``parsed_log`` has parsed is not parsed again.
+    """
+    numbered = number_trips(log, offset)
+    if "trace" in log.columns and not strict:
+        numbered = numbered.withColumnRenamed("trace", "_trace")
+    else:
+        trace = strict_trace(F.col("polyline")) if strict else lenient_trace(F.col("polyline"))
+        numbered = with_columns_once(numbered, {"_trace": trace})
+    header = ["trip_id", "original_trip_id", "taxi_id", *header_columns()]
+    return numbered.select(*header, F.col("_trace").alias("polyline"))
 
 
 def trip_header_table(trips: DataFrame) -> DataFrame:
@@ -109,15 +128,21 @@ def trip_samples(trips: DataFrame) -> DataFrame:
 
 def log_coordinates(log: DataFrame) -> DataFrame:
     """Every sampled ``(latitude, longitude)`` of a raw log, repeats kept, no trip ids needed."""
-    return log.select(F.explode(lenient_trace(F.col("polyline"))).alias("p")).select(
+    trace = F.col("trace") if "trace" in log.columns else lenient_trace(F.col("polyline"))
+    return log.select(F.explode(trace).alias("p")).select(
         F.col("p.lat").alias("latitude"), F.col("p.lon").alias("longitude")
     )
 
 
 def point_table(coordinates: DataFrame, offset: Column | int = 0) -> DataFrame:
-    """Distinct coordinates numbered offset + 1..P by (latitude, longitude)."""
+    """Distinct coordinates numbered offset + 1..P by (latitude, longitude).
+
+    They are sorted in bands of a ten-thousandth of a degree of latitude, some
+    11 metres wide.
+    """
     distinct = coordinates.select("latitude", "longitude").distinct()
-    return with_dense_id(distinct, ["latitude", "longitude"], "point_id", offset).select(
+    band = F.floor(F.col("latitude").cast("double") * 10_000)
+    return with_dense_id(distinct, ["latitude", "longitude"], "point_id", band, offset).select(
         "point_id", "latitude", "longitude"
     )
 

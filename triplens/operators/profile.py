@@ -16,19 +16,24 @@ from triplens.functions.geo import wgs84_geodesic_m
 from triplens.functions.timecols import epoch_date, epoch_to_ntz
 from triplens.functions.trace import lenient_trace
 from triplens.operators.measures import SAMPLE_SECONDS
-from triplens.operators.normalize import TRIP_ORDER
+from triplens.operators.normalize import TRIP_ORDER, build_trips_table
 from triplens.sources.trip_log import RAW_COLUMNS
 
 # Fixed holiday dates as (month, day), checked on the UTC start date in any year.
 HOLIDAYS = [(1, 1), (4, 25), (5, 1), (6, 10), (8, 15), (10, 5), (11, 1), (12, 1), (12, 8), (12, 24), (12, 25), (12, 31)]
 
 
-def preview_trips(trips: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` trips with the smallest ids, with profiling end time and ellipsoid distance."""
+def preview_trips(log: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` trips with the smallest ids, with profiling end time and ellipsoid distance.
+
+    The first ``n`` records in the order of the ids are taken before they are
+    numbered and parsed.
+    """
     size = F.size("polyline")
     first = F.try_element_at(F.col("polyline"), F.lit(1))
     last = F.try_element_at(F.col("polyline"), F.lit(-1))
-    head = trips.orderBy("trip_id").limit(n)
+    order = [F.col(c if c != "original_trip_id" else "trip_id").asc_nulls_first() for c in TRIP_ORDER]
+    head = build_trips_table(log.orderBy(*order).limit(n))
     return head.select(
         "trip_id",
         "original_trip_id",
@@ -52,9 +57,12 @@ def record_copies(log: DataFrame) -> DataFrame:
 
 
 def repeated_trip_ids(log: DataFrame) -> DataFrame:
-    """Source ids held by several records, with how many distinct records share each."""
+    """Source ids held by several records, with how many distinct records share each.
+
+    Traces are compared by their SHA-256, so their texts stay where they are read.
+    """
     return (
-        record_copies(log)
+        record_copies(log.withColumn("polyline", F.sha2("polyline", 256)))
         .groupBy("trip_id")
         .agg(F.sum("copies").alias("occurrences"), F.count(F.lit(1)).alias("distinct_records"))
         .filter(F.col("occurrences") > 1)

@@ -6,6 +6,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +42,11 @@ def store_constraint_audit(store: dict[str, DataFrame], prefix: str = "stored_")
     parts = []
     for name, df in store.items():
         rules: list[tuple[str, object]] = []
-        total = F.count(F.lit(1))
         for key_rules in (PRIMARY_KEYS, UNIQUE_KEYS):
             if name in key_rules:
                 rule, cols = key_rules[name]
-                rules.append((rule, total - F.countDistinct(*[F.col(c) for c in cols])))
+                filled = reduce(and_, [F.col(c).isNotNull() for c in cols])
+                rules.append((rule, F.count_if(filled) - F.countDistinct(*[F.col(c) for c in cols])))
         for c in df.columns:
             rules.append((f"not_null_{c}", F.count_if(F.col(c).isNull())))
         agg = df.agg(*[expr.cast("long").alias(rule) for rule, expr in rules])

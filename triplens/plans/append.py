@@ -1,4 +1,4 @@
-"""Appending a batch of raw records to an existing store, idempotently.
+"""Appending batches of raw records to an existing store, safely after any stop.
 
 A record is already stored when a stored trip has the same source id,
 vehicle and start time. Every other record, each occurrence counted,
@@ -6,27 +6,27 @@ becomes a new trip numbered above the largest stored id; each new distinct
 coordinate gets one new point id above the largest stored one, and a known
 coordinate keeps its smallest stored id.
 
-The batch is snapshotted (checkpointed) before anything is written, and
-tables are appended in the order point, path, origin_call, origin_stand,
-trip. Every append skips rows whose key is already present, and the new ids
-depend only on the stored trip table, which is written last -- so a rerun
-after a stop at any point completes the batch without duplicates, and a
-replay of a finished batch adds nothing.
+The original tables are only read. Each batch is written to folders of its own
+beside them, one per table, and listed in a small commit table last. Readers
+take the listed batches only, so what a stopped run leaves behind is never
+seen: running the same batch again, or another one, starts from the last commit.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplens.functions.timecols import epoch_to_ntz
 from triplens.operators import normalize as N
-from triplens.plans.workspace import materialise
-from triplens.sources.store import OWN_LAYOUT, STORE_SCHEMAS, read_store
+from triplens.sources.store import OWN_LAYOUT, STORE_SCHEMAS, STORE_TABLES, read_store
 
 APPEND_ORDER = ["point", "path", "origin_call", "origin_stand", "trip"]
+COMMITS = "commits"
+COMMIT_SCHEMA = "batch string, table_name string, added_rows long"
 
 
 def _max_id(df: DataFrame, col: str):
@@ -42,36 +42,67 @@ def new_records(log: DataFrame, stored_trip: DataFrame) -> DataFrame:
     return keyed.join(stored, ["trip_id", "taxi_id", "_start"], "left_anti").drop("_start")
 
 
-def append_trip_batch(spark: SparkSession, log: DataFrame, store_root: str, layout: dict[str, str] | None = None) -> DataFrame:
-    """Append ``log`` to the store under ``store_root``; returns ``(table_name, added_rows)``."""
-    layout = layout or OWN_LAYOUT
-    store = read_store(spark, store_root, layout)
-    fresh = new_records(log, store["trip"])
-    trips = materialise(N.build_trips_table(fresh, offset=_max_id(store["trip"], "trip_id")))
-    samples = N.trip_samples(trips)
+def committed_batches(spark: SparkSession, batches_root: str) -> DataFrame:
+    """``(batch, table_name, added_rows)`` of every finished append under ``batches_root``."""
+    folder = os.path.join(batches_root, COMMITS)
+    spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(folder)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(folder)
+
+
+def read_appended_store(
+    spark: SparkSession, store_root: str, batches_root: str, layout: dict[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The store's five tables with the rows of all committed batches."""
+    store = read_store(spark, store_root, layout or OWN_LAYOUT)
+    batches = [r["batch"] for r in committed_batches(spark, batches_root).select("batch").distinct().collect()]
+    if not batches:
+        return store
+    added = {
+        name: spark.read.schema(STORE_SCHEMAS[name]).parquet(*[os.path.join(batches_root, b, name) for b in batches])
+        for name in STORE_TABLES
+    }
+    return {name: store[name].unionByName(added[name]) for name in STORE_TABLES}
+
 
-    known = store["point"].groupBy("latitude", "longitude").agg(F.min("point_id").alias("point_id"))
-    coords = samples.select("latitude", "longitude").distinct().join(known, ["latitude", "longitude"], "left_anti")
-    new_points = materialise(N.point_table(coords, offset=_max_id(store["point"], "point_id")))
-    lookup = (
-        known.unionByName(new_points.select("latitude", "longitude", "point_id"))
+def append_trip_batch(
+    spark: SparkSession,
+    log: DataFrame,
+    store_root: str,
+    batches_root: str,
+    layout: dict[str, str] | None = None,
+) -> DataFrame:
+    """Add ``log`` to a store as one batch under ``batches_root``; returns ``(table_name, added_rows)``."""
+    store = read_appended_store(spark, store_root, batches_root, layout)
+    batch = uuid.uuid4().hex
+    folder = os.path.join(batches_root, batch)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(folder, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+    trips = N.build_trips_table(new_records(log, store["trip"]), offset=_max_id(store["trip"], "trip_id"))
+    trips = written(trips, "parsed")
+    samples = N.trip_samples(trips)
+    coordinates = samples.select("latitude", "longitude").distinct()
+    known = (
+        store["point"]
+        .join(coordinates, ["latitude", "longitude"], "left_semi")
         .groupBy("latitude", "longitude")
         .agg(F.min("point_id").alias("point_id"))
     )
-
+    unknown = coordinates.join(known, ["latitude", "longitude"], "left_anti")
+    points = written(N.point_table(unknown, offset=_max_id(store["point"], "point_id")), "point")
     tables = {
-        "point": new_points,
-        "path": N.path_table(samples, lookup).join(store["path"].select("trip_id", "idx"), ["trip_id", "idx"], "left_anti"),
-        "origin_call": N.origin_call_table(trips).join(store["origin_call"].select("trip_id"), "trip_id", "left_anti"),
-        "origin_stand": N.origin_stand_table(trips).join(store["origin_stand"].select("trip_id"), "trip_id", "left_anti"),
-        "trip": N.trip_header_table(trips).join(store["trip"].select("trip_id"), "trip_id", "left_anti"),
+        "path": N.path_table(samples, known.unionByName(points.select(known.columns))),
+        "origin_call": N.origin_call_table(trips),
+        "origin_stand": N.origin_stand_table(trips),
+        "trip": N.trip_header_table(trips),
     }
-    added = {}
-    for name in APPEND_ORDER:
-        rows = materialise(tables[name].select([f.name for f in STORE_SCHEMAS[name].fields]))
-        rows.write.mode("append").parquet(os.path.join(store_root, layout[name]))
-        added[name] = rows.count()
-    return spark.createDataFrame(
-        [(name, added[name]) for name in ["trip", "point", "path", "origin_call", "origin_stand"]],
-        "table_name string, added_rows long",
-    )
+    added = {"point": points.count()}
+    for name in APPEND_ORDER[1:]:
+        added[name] = written(tables[name].select(STORE_SCHEMAS[name].names), name).count()
+    rows = [(batch, name, added[name]) for name in STORE_TABLES]
+    # One file, so that either all of the commit is there or none of it.
+    commit = spark.createDataFrame(rows, COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(batches_root, COMMITS))
+    return commit.select("table_name", "added_rows")

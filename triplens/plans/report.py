@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from triplens.operators import analytics as A
 from triplens.operators import normalize as N
 from triplens.operators import proximity as P
+from triplens.operators.measures import parsed_log
+from triplens.plans.workspace import scratch_path
 from triplens.sources.results import write_result
 
 
@@ -35,6 +37,10 @@ def fleet_analyses(log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 def fleet_report(spark: SparkSession, log: DataFrame, results_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write every analysis in full to ``results_dir/<name>``, overwriting; return ``(analysis, rows)``."""
+    # The traces are parsed once, and every analysis reads the columns that it needs.
+    parsed = scratch_path(spark, "parsed-log")
+    parsed_log(log).write.parquet(parsed)
+    log = spark.read.parquet(parsed)
     parts = []
     for name, build in fleet_analyses(log).items():
         folder = write_result(build(), results_dir, name, fmt)

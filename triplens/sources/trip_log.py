@@ -61,7 +61,8 @@ def read_trips_csv(spark: SparkSession, path: str, mode: str = "lenient") -> Dat
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("nullValue", "\u0001")
         .option("mode", "FAILFAST" if mode == "strict" else "PERMISSIVE")
         .schema(text_schema)
         .csv(path)
@@ -83,11 +84,12 @@ def read_trips_csv(spark: SparkSession, path: str, mode: str = "lenient") -> Dat
     )
 
 
-def write_trips_csv(log: DataFrame, path: str) -> None:
+def write_trips_csv(log: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Write raw-layout rows as CSV with a header, in column order, no index column.
 
-    Null values are written as empty fields; the polyline text is written
-    unchanged and quoted as needed.
+    Null values are written as empty fields and empty texts as quoted ones; all
+    texts keep their blanks and line breaks. A file whose records may span
+    lines is read by one task, so each holds ``rows_per_file`` at most.
     """
     out = log.select([F.col(c).alias(h) for c, h in zip(RAW_COLUMNS, CSV_HEADER)])
     (
@@ -95,7 +97,8 @@ def write_trips_csv(log: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )

@@ -13,27 +13,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from triplens.operators import normalize as N
-from triplens.operators.ids import with_dense_id
 from triplens.plans.workspace import materialise
-from triplens.sources.store import STORE_TABLES
+from triplens.sources.store import STORE_SCHEMAS, STORE_TABLES
 from triplens.sources.trip_log import RAW_COLUMNS, TRIP_LOG_SCHEMA
 
 # Per-batch record of the largest trip and point ids stored so far.
-ID_TABLE = "_ids"
+ID_TABLE = "largest_ids"
+ID_SCHEMA = T.StructType([T.StructField("max_trip_id", T.LongType()), T.StructField("max_point_id", T.LongType())])
+COUNT_SCHEMA = T.StructType([T.StructField("taxi_id", T.LongType()), T.StructField("trips", T.LongType())])
+
+
+def read_trip_stream(spark: SparkSession, path: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The Parquet file at ``path``, or all files of the folder there, as a stream."""
+    reader = spark.readStream.schema(TRIP_LOG_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
+    # A plain path has to be a folder; a pattern that matches only this name may be either.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_trip_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """The Parquet files of ``source_dir`` (optionally only those matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(TRIP_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+def _with_folder(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, which is made empty if there is none yet."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_trips_per_taxi(
@@ -46,10 +50,12 @@ def stream_trips_per_taxi(
     """Keep a running count of records per vehicle and publish it to ``output_dir``.
 
     Each micro-batch replaces the published table with the full current
-    counts (``complete`` mode), so readers always see a consistent table.
+    counts (``complete`` mode). While it does, readers may find the table
+    incomplete; read it between batches, or once the query has stopped.
     Returns the started query; with ``available_now`` it stops by itself
     once every file present at start has been read.
     """
+    published_counts(spark, output_dir)
     counts = stream.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("trips"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -64,42 +70,43 @@ def stream_trips_per_taxi(
     return writer.start()
 
 
+def published_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest counts; none before the first record has arrived."""
+    return _with_folder(spark, output_dir, COUNT_SCHEMA)
+
+
+def _read_batches(spark: SparkSession, store_root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All batches of one table with their ``batch_id``; no rows before the first batch."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(with_batch).parquet(os.path.join(store_root, name))
+
+
 def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_root: str):
     """Store rows for one micro-batch, numbered above everything earlier batches stored.
 
     Returns the tables and the trip and point id offsets they start from.
     """
 
-    def earlier(name: str) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(os.path.join(store_root, name))
-        except AnalysisException:
-            return None
-        return df.filter(F.col("batch_id") < batch_id)
-
-    prev_ids = earlier(ID_TABLE)
-    prev_point = earlier("point")
-    if prev_ids is None:
-        trip_offset, point_offset = F.lit(0), F.lit(0)
-    else:
-        trip_offset = F.coalesce(prev_ids.agg(F.max("max_trip_id")).scalar(), F.lit(0))
-        point_offset = F.coalesce(prev_ids.agg(F.max("max_point_id")).scalar(), F.lit(0))
+    def earlier(name: str, schema: T.StructType) -> DataFrame:
+        return _read_batches(spark, store_root, name, schema).filter(F.col("batch_id") < batch_id)
 
+    ids = earlier(ID_TABLE, ID_SCHEMA)
+    trip_offset = F.coalesce(ids.agg(F.max("max_trip_id")).scalar(), F.lit(0))
+    point_offset = F.coalesce(ids.agg(F.max("max_point_id")).scalar(), F.lit(0))
     trip_offset, point_offset = trip_offset.cast("long"), point_offset.cast("long")
     trips = N.build_trips_table(batch.select(*RAW_COLUMNS), offset=trip_offset)
     trips = materialise(trips)
     samples = N.trip_samples(trips)
     coords = samples.select("latitude", "longitude").distinct()
-    if prev_point is not None:
-        known = prev_point.groupBy("latitude", "longitude").agg(F.min("point_id").alias("point_id"))
-        fresh = coords.join(known, ["latitude", "longitude"], "left_anti")
-    else:
-        known = None
-        fresh = coords
-    new_points = materialise(with_dense_id(fresh, ["latitude", "longitude"], "point_id", point_offset))
-    lookup = new_points.select("latitude", "longitude", "point_id")
-    if known is not None:
-        lookup = known.unionByName(lookup)
+    known = (
+        earlier("point", STORE_SCHEMAS["point"])
+        .join(coords, ["latitude", "longitude"], "left_semi")
+        .groupBy("latitude", "longitude")
+        .agg(F.min("point_id").alias("point_id"))
+    )
+    unknown = coords.join(known, ["latitude", "longitude"], "left_anti")
+    new_points = materialise(N.point_table(unknown, offset=point_offset))
+    lookup = known.unionByName(new_points.select(known.columns))
     return {
         "point": new_points.select("point_id", "latitude", "longitude"),
         "path": N.path_table(samples, lookup),
@@ -145,6 +152,10 @@ def stream_ingest_trips(
         )
         write(marker, ID_TABLE, batch_id)
 
+    # Tables that no batch has written to yet can then be read as empty ones.
+    for name in [*STORE_TABLES, ID_TABLE]:
+        schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("_", T.LongType())])
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(os.path.join(store_root, name))
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -152,7 +163,9 @@ def stream_ingest_trips(
 
 def ingested_store(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
     """The five tables written by ``stream_ingest_trips``, without the batch column."""
-    return {name: spark.read.parquet(os.path.join(store_root, name)).drop("batch_id") for name in STORE_TABLES}
+    return {
+        name: _read_batches(spark, store_root, name, schema).drop("batch_id") for name, schema in STORE_SCHEMAS.items()
+    }
 
 
 def store_row_counts(store: dict[str, DataFrame]) -> DataFrame:

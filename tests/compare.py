@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-STORE_VIEWS = ["trip_log", "stored_trip", "stored_point", "stored_path", "stored_origin_call", "stored_origin_stand"]
+STORE_VIEWS = ["trip_log", "trip_arrival"]
+STORE_VIEWS += ["stored_trip", "stored_point", "stored_path", "stored_origin_call", "stored_origin_stand"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

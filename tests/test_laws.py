@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from triplens.operators import measures as M
 from triplens.operators import normalize as N
 from triplens.operators import proximity as P
 from triplens.operators import store as ST
+from triplens.operators.activity import longest_standstill, stuck_devices
+from triplens.operators.gps import remove_gps_jumps, traffic_speed_by_area
 from triplens.operators.ids import with_dense_id
-from triplens.operators.store import reassemble_trips_from_store, store_constraint_audit
+from triplens.operators.store import reassemble_trips_from_store, reconcile_log_with_store, store_constraint_audit
 from triplens.plans import files, load, purge, report
 from triplens.plans.append import append_trip_batch, new_records, read_appended_store
+from triplens.plans.repair import repair_trip_store
 from triplens.plans.validate import InvalidRecordsError, validate_trip_records
 from triplens.sources.store import STORED_LAYOUT, read_store
 from triplens.sources.trip_log import TRIP_LOG_SCHEMA, read_trip_log, read_trips_csv, write_trips_csv
@@ -245,3 +249,86 @@ def test_path_length_matches_brute_force(spark, odd):
             assert got[r.trip_id] is None
         else:
             assert abs(got[r.trip_id] - want) <= 1e-6 * max(1.0, want)
+
+
+def test_standstills_against_trying_every_start(spark, sf0001):
+    def brute_force(trace, radius):
+        lengths = [0]
+        for i, (lon, lat) in enumerate(trace):
+            j = i
+            while j + 1 < len(trace) and math.dist((lon, lat), trace[j + 1]) * 111_195 <= radius:
+                j += 1
+            lengths.append(j - i)
+        return max(lengths)
+
+    rnd = random.Random(9)
+    # Along the equator a degree is as long in every direction.
+    walk = lambda: [(k * 1e-5 * rnd.randint(0, 3), rnd.randint(-3, 3) * 1e-5) for k in range(rnd.randrange(60))]
+    for trace in [walk() for _ in range(50)] + [[], [(1.0, 0.0)], [(1.0, 0.0)] * 30]:
+        lon, lat = np.array(trace).reshape(-1, 2).T
+        assert longest_standstill(lon, lat, 5.4) == brute_force(trace, 5.4)
+    found = stuck_devices(_log(spark, sf0001)).collect()
+    assert all(r.longest_seconds >= 600 and r.stuck_traces >= 1 for r in found)
+
+
+def test_false_positions_go_and_speeds_follow(spark, sf001):
+    def true_samples(trace):
+        metres = lambda a, b: 2 * 6371000 * math.asin(
+            math.sqrt(
+                math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+                + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * math.sin(math.radians(b[0] - a[0]) / 2) ** 2
+            )
+        )
+        jump = [metres(a, b) > 1000 for a, b in zip(trace, trace[1:])]
+        last = len(jump)
+        for i, sample in enumerate(trace):
+            if 0 < i < last:
+                false = jump[i - 1] and jump[i]
+            elif last < 2:
+                false = False
+            else:
+                false = jump[0] and not jump[1] if i == 0 else jump[-1] and not jump[-2]
+            if not false:
+                yield i, *sample
+
+    trips = N.build_trips_table(_log(spark, sf001))
+    traces = {r.trip_id: [tuple(p) for p in r.polyline] for r in trips.select("trip_id", "polyline").collect()}
+    rows = remove_gps_jumps(trips).collect()
+    assert len(rows) == len(traces) and sum(r.removed_samples for r in rows) > 0
+    steps = 0
+    for r in rows:
+        want = list(true_samples(traces[r.trip_id]))
+        assert [tuple(p) for p in r.trace] == want
+        assert r.removed_samples == len(traces[r.trip_id]) - len(want)
+        steps += sum(b[0] == a[0] + 1 for a, b in zip(want, want[1:]))
+    speeds = traffic_speed_by_area(trips).collect()
+    assert sum(r.steps for r in speeds) == steps
+    assert all(0 <= r.mean_kmh <= 240 and 0 <= r.hour < 24 for r in speeds)
+
+
+def test_a_repaired_store_keeps_its_keys_and_trips(spark, sf001, scratch_dir):
+    store = read_store(spark, sf001, STORED_LAYOUT)
+    first = {r.table_name: r for r in repair_trip_store(spark, store, os.path.join(scratch_dir, "a")).collect()}
+    mended = read_store(spark, os.path.join(scratch_dir, "a"))
+    assert first["stored_path"].removed_rows > 0
+    assert {r.violations for r in store_constraint_audit(mended).collect()} == {0}
+    as_text = lambda s: _bag(reassemble_trips_from_store(s).withColumn("polyline", F.to_json("polyline")))
+    assert as_text(mended) == as_text(store)
+    again = repair_trip_store(spark, mended, os.path.join(scratch_dir, "b")).collect()
+    assert {(r.removed_rows, r.changed_rows) for r in again} == {(0, 0)}
+
+
+def test_reconciled_counts_add_up(spark, sf001):
+    trips, store = N.build_trips_table(_log(spark, sf001)), read_store(spark, sf001, STORED_LAYOUT)
+    rows = reconcile_log_with_store(trips, store).collect()
+    assert sum(r.log_records for r in rows) == trips.count()
+    assert sum(r.stored_trips for r in rows) == store["trip"].count()
+    identity = lambda r: (r.original_trip_id, r.taxi_id, r.start_time)
+    traces = lambda df: [(identity(r), tuple(map(tuple, r.polyline))) for r in df.collect()]
+    logged, stored = traces(trips), traces(reassemble_trips_from_store(store))
+    in_log, known = set(logged), {key for key, _ in logged}
+    want = {}
+    for key, trace in stored:
+        if key in known:
+            want[key] = want.get(key, True) and (key, trace) in in_log
+    assert {identity(r): r.trace_agrees for r in rows if r.trace_agrees is not None} == want and want

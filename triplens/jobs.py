@@ -12,13 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplens.operators import activity as AC
 from triplens.operators import analytics as A
+from triplens.operators import gps as GPS
 from triplens.operators import measures as M
 from triplens.operators import normalize as N
 from triplens.operators import profile as PR
 from triplens.operators import proximity as PX
 from triplens.operators import store as ST
-from triplens.plans import append, files, load, purge, report, validate
+from triplens.plans import append, files, load, purge, repair, report, validate
 from triplens.plans.profile import profile_trip_log as _profile
 from triplens.plans.workspace import scratch_path
 from triplens.sources.store import STORED_LAYOUT, read_store
@@ -113,6 +115,39 @@ def top_idle_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_idle_taxis(A.idle_gaps(_trips(spark, data_dir)))
 
 
+# Use of the fleet, and devices and records to distrust.
+def stand_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.stand_activity(_log(spark, data_dir))
+
+
+def caller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.caller_concentration(_log(spark, data_dir))
+
+
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.origin_destination_flows(_log(spark, data_dir))
+
+
+def fleet_activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.fleet_activity_by_hour(_log(spark, data_dir))
+
+
+def stuck_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.stuck_devices(_log(spark, data_dir))
+
+
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.late_records(spark.read.parquet(os.path.join(data_dir, "trip_arrival.parquet")))
+
+
+def remove_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GPS.remove_gps_jumps(_trips(spark, data_dir))
+
+
+def traffic_speed_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GPS.traffic_speed_by_area(N.trips_without_ids(_log(spark, data_dir)))
+
+
 # Canonical table, normalised tables and per-trip measures.
 def build_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "trips")
@@ -296,6 +331,14 @@ def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_constraint_audit(_stored(spark, data_dir))
 
 
+def reconcile_log_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.reconcile_log_with_store(N.trips_without_ids(_log(spark, data_dir)), _stored(spark, data_dir))
+
+
+def repair_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_trip_store(spark, _stored(spark, data_dir), scratch_path(spark, "repaired-store"))
+
+
 def store_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.store_fleet_counts(_stored(spark, data_dir))
 

@@ -101,6 +101,13 @@ def build_trips_table(log: DataFrame, strict: bool = False, offset: Column | int
     return numbered.select(*header, F.col("_trace").alias("polyline"))
 
 
+def trips_without_ids(log: DataFrame) -> DataFrame:
+    """The canonical table without ``trip_id``, for work that needs no numbering."""
+    parsed = with_columns_once(log, {"_trace": lenient_trace(F.col("polyline"))})
+    header = [F.col("trip_id").alias("original_trip_id"), "taxi_id", *header_columns()]
+    return parsed.select(*header, F.col("_trace").alias("polyline"))
+
+
 def trip_header_table(trips: DataFrame) -> DataFrame:
     """Trip headers of the store, from the canonical trips table."""
     return trips.select("trip_id", "original_trip_id", "taxi_id", "start_time", "day_type", "missing_data")

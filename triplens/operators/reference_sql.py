@@ -456,6 +456,53 @@ STORE_CONSTRAINT_AUDIT_SQL = "\nUNION ALL\n".join(
 )
 
 
+_MEAN_MINUTES = "floor((200 * sum(dur) + count(dur) * 60) / (2 * count(dur) * 60)) / 100"
+
+STAND_ACTIVITY_SQL = _with(
+    f"""
+SELECT origin_stand AS stand_id, CAST(hour(st) AS INT) AS start_hour, count(*) AS trips,
+       CASE WHEN count(dur) > 0 THEN {_MEAN_MINUTES} END AS avg_minutes
+FROM facts WHERE origin_stand IS NOT NULL GROUP BY ALL
+"""
+)
+
+CALLER_CONCENTRATION_SQL = """
+WITH c AS (SELECT origin_call AS caller_id, count(*) AS bookings FROM trip_log WHERE origin_call IS NOT NULL GROUP BY 1)
+SELECT caller_id, row_number() OVER w AS caller_rank, bookings, bookings / sum(bookings) OVER () AS share,
+       sum(bookings) OVER w / sum(bookings) OVER () AS cumulative_share
+FROM c WINDOW w AS (ORDER BY bookings DESC, caller_id ROWS UNBOUNDED PRECEDING)
+"""
+
+ORIGIN_DESTINATION_FLOWS_SQL = _with(
+    f"""
+SELECT CAST(floor(round(lon1 * 1e6) / 10000) AS BIGINT) AS from_x, CAST(floor(round(lat1 * 1e6) / 10000) AS BIGINT) AS from_y,
+       CAST(floor(round(lon2 * 1e6) / 10000) AS BIGINT) AS to_x, CAST(floor(round(lat2 * 1e6) / 10000) AS BIGINT) AS to_y,
+       count(*) AS trips, {_MEAN_MINUTES} AS avg_minutes
+FROM facts WHERE n >= 1 GROUP BY ALL
+"""
+)
+
+# Every second that a vehicle drove, once.
+FLEET_ACTIVITY_BY_HOUR_SQL = _with(
+    """
+SELECT make_timestamp(s // 3600 * 3600 * 1000000) AS hour_start, count(DISTINCT taxi_id) AS active_taxis, count(*) AS driven_seconds
+FROM (SELECT DISTINCT taxi_id, unnest(range(timestamp, timestamp + dur)) AS s FROM facts WHERE n >= 2)
+GROUP BY 1
+"""
+)
+
+LATE_RECORDS_SQL = """
+WITH a AS (
+  SELECT *, max(timestamp) OVER (ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM trip_arrival WHERE arrived_at IS NOT NULL
+)
+SELECT CAST(make_timestamp(arrived_at * 1000000) AS DATE) AS arrival_date, count(*) AS records,
+       count(*) FILTER (WHERE seen > timestamp) AS late_records,
+       max(seen - timestamp) FILTER (WHERE seen > timestamp) AS max_late_seconds
+FROM a GROUP BY 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -509,4 +556,9 @@ def reference_sql() -> dict[str, str]:
         "store_trip_endpoints": STORE_TRIP_ENDPOINTS_SQL,
         "reassemble_trips_from_store": REASSEMBLE_TRIPS_FROM_STORE_SQL,
         "store_constraint_audit": STORE_CONSTRAINT_AUDIT_SQL,
+        "stand_activity": STAND_ACTIVITY_SQL,
+        "caller_concentration": CALLER_CONCENTRATION_SQL,
+        "origin_destination_flows": ORIGIN_DESTINATION_FLOWS_SQL,
+        "fleet_activity_by_hour": FLEET_ACTIVITY_BY_HOUR_SQL,
+        "late_records": LATE_RECORDS_SQL,
     }

@@ -138,6 +138,28 @@ def reassemble_trips_from_store(store: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def reconcile_log_with_store(trips: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
+    """Every trip that the log or the store holds, how often each does, and whether their traces agree.
+
+    A trip is known by source id, vehicle and start. Each side is first reduced
+    to its different traces, with their numbers, so repeated records don't
+    multiply each other.
+    """
+    identity = ["original_trip_id", "taxi_id", "start_time"]
+
+    def traces(df: DataFrame, count: str) -> DataFrame:
+        return df.groupBy(*identity, F.col("polyline").alias("trace")).agg(F.count(F.lit(1)).alias(count))
+
+    both = traces(trips, "log").join(traces(reassemble_trips_from_store(store), "stored"), [*identity, "trace"], "full")
+    log, stored = F.coalesce(F.sum("log"), F.lit(0)), F.coalesce(F.sum("stored"), F.lit(0))
+    agree = F.every(F.col("stored").isNull() | F.col("log").isNotNull())
+    return both.groupBy(*identity).agg(
+        log.alias("log_records"),
+        stored.alias("stored_trips"),
+        F.when((log > 0) & (stored > 0), agree).alias("trace_agrees"),
+    )
+
+
 def invalid_stored_trips(store: dict[str, DataFrame], min_points: int = 3) -> DataFrame:
     """Ids of stored trips with fewer than ``min_points`` distinct path idx values."""
     per_trip = store["path"].select("trip_id", "idx").distinct().groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplens.functions.trace import trace_is_valid
-from triplens.operators.profile import record_copies
 from triplens.sources.trip_log import RAW_COLUMNS
 
 # Load rules: name and the condition under which a record breaks it.
@@ -22,11 +21,12 @@ class InvalidRecordsError(ValueError):
 
 def broken_rules(log: DataFrame) -> DataFrame:
     """One row per distinct record and broken rule, with the record's number of copies."""
-    copies = record_copies(log)
     rules = F.filter(
         F.array(*[F.when(cond(), F.lit(name)) for name, cond in RULES.items()]), lambda r: r.isNotNull()
     )
-    return copies.select(*RAW_COLUMNS, F.explode(rules).alias("rule"), "copies")
+    # Tested before they are compared, so that only bad records move.
+    bad = log.select(*RAW_COLUMNS, F.explode(rules).alias("rule"))
+    return bad.groupBy(*RAW_COLUMNS, "rule").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def validate_trip_records(log: DataFrame, quarantine_path: str | None = None, strict: bool = False) -> DataFrame:

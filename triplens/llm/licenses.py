@@ -49,7 +49,8 @@ def phrase_starts(words: Column, phrase: str) -> Column:
     target = F.array(*[F.lit(w) for w in own])
     there = F.size(F.array_intersect(words, target)) == len(set(own))
     last = F.size(words) - len(own)
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.slice(words, i + 1, len(own)) == target)
+    places = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+    starts = F.filter(places, lambda i: F.slice(words, i + 1, len(own)) == target)
     return F.when(there & (last >= 0), starts).otherwise(F.array().cast("array<int>"))
 
 
@@ -68,7 +69,8 @@ def template_prefixes(templates: DataFrame, frequency: DataFrame, containment: f
         .select("template", "label", F.col("order.token").alias("tokens"), F.size("order").alias("size"))
         .withColumn("need", F.ceil(F.col("size") * containment - 1e-9).cast("int"))
     )
-    return ordered.select("*", F.posexplode(F.slice("tokens", F.lit(1), F.col("size") - F.col("need") + 1)).alias("place", "token"))
+    rarest = F.slice("tokens", F.lit(1), F.col("size") - F.col("need") + 1)
+    return ordered.select("*", F.posexplode(rarest).alias("place", "token"))
 
 
 def scan_licenses(

@@ -181,8 +181,3 @@ def _vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, iteratio
         .when(same, F.lit(0.0))
         .otherwise(let(pre, solve))
     )
-
-
-def metres_per_degree_lat(radius: float = EARTH_RADIUS_M) -> float:
-    """Length of one degree of latitude on a sphere of ``radius`` metres."""
-    return radius * math.pi / 180.0

@@ -165,7 +165,7 @@ def circular_trips(log: DataFrame, radius_m: float = 50.0) -> DataFrame:
     )
 
 
-def idle_gaps(trips: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+def idle_gaps(trips: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """For every trip followed by another of the same vehicle: its end, the next start and the gap.
 
     Trips of a vehicle are ordered by (start, trip_id). A vehicle may hold a

@@ -21,9 +21,11 @@ from triplens.operators import store as ST
 from triplens.operators.activity import longest_standstill, stuck_devices
 from triplens.operators.gps import remove_gps_jumps, traffic_speed_by_area
 from triplens.operators.ids import with_dense_id
+from triplens.operators.profile import preview_trips
 from triplens.operators.store import reassemble_trips_from_store, reconcile_log_with_store, store_constraint_audit
 from triplens.plans import files, load, purge, report
 from triplens.plans.append import append_trip_batch, new_records, read_appended_store
+from triplens.plans.profile import profile_trip_log
 from triplens.plans.repair import repair_trip_store
 from triplens.plans.validate import InvalidRecordsError, validate_trip_records
 from triplens.sources.store import STORED_LAYOUT, read_store
@@ -332,3 +334,33 @@ def test_reconciled_counts_add_up(spark, sf001):
         if key in known:
             want[key] = want.get(key, True) and (key, trace) in in_log
     assert {identity(r): r.trace_agrees for r in rows if r.trace_agrees is not None} == want and want
+
+
+def test_purge_removes_short_trips_with_their_rows(spark, sf0001, scratch_dir):
+    store = read_store(spark, sf0001, STORED_LAYOUT)
+    places = {r.trip_id: set() for r in store["trip"].collect()}
+    for r in store["path"].collect():
+        places.setdefault(r.trip_id, set()).add(r.idx)
+    stored = {r.trip_id for r in store["trip"].collect()}
+    short = {t for t in stored if len(places[t]) < 3}
+    purge.purge_invalid_trips(spark, store, scratch_dir).collect()
+    kept = read_store(spark, scratch_dir)
+    for name in ("trip", "path", "origin_call", "origin_stand"):
+        assert _bag(kept[name]) == [r for r in _bag(store[name]) if r[0] not in short]
+    assert kept["point"].count() == store["point"].count()
+
+
+def test_preview_and_profile_show_the_log(spark, odd):
+    log = _log(spark, odd)
+    first = N.build_trips_table(log).orderBy("trip_id").limit(10).collect()
+    preview = preview_trips(log).orderBy("trip_id").collect()
+    assert [(r.trip_id, r.original_trip_id, r.taxi_id, r.start_time, r.n_samples) for r in preview] == [
+        (r.trip_id, r.original_trip_id, r.taxi_id, r.start_time, len(r.polyline)) for r in first
+    ]
+    profile = {(r.section, r.item): r.value for r in profile_trip_log(log).collect()}
+    assert profile["schema", "polyline"] == "string"
+    assert profile["records", "records"] == str(log.count())
+    assert profile["preview", "1.taxi_id"] == str(first[0].taxi_id)
+    assert sum(int(v) for (s, _), v in profile.items() if s == "call_type") == log.count()
+    assert sum(s == "start_density" for s, _ in profile) == 200
+    assert profile["nulls", "polyline"] == str(log.filter(F.col("polyline").isNull()).count())

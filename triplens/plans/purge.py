@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triplens.operators import store as ST
+from triplens.plans.workspace import materialise
 from triplens.sources.store import read_store, write_store_table
 
 
@@ -18,7 +19,8 @@ def purge_invalid_trips(
     written to a new location, never over the tables being read. Returns
     ``(table_name, removed_rows, remaining_rows)``.
     """
-    kept = ST.purge_trips(store, ST.invalid_stored_trips(store, min_points))
+    # Found once, then taken out of each table.
+    kept = ST.purge_trips(store, materialise(ST.invalid_stored_trips(store, min_points)))
     for name, df in kept.items():
         write_store_table(df, out_root, name)
     return ST.purge_summary(store, read_store(spark, out_root))

@@ -60,7 +60,7 @@ def count_letter_triples(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for portion in in_portions(batch.column(0).to_pylist()):
+            for portion in in_portions(batch.column(0)):
                 s = symbols_of(f"  {b'  '.join(portion).decode()} ")
                 triples = (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
                 total += np.bincount(triples, minlength=SYMBOLS**3)

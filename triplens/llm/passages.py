@@ -106,7 +106,7 @@ def anchor_places(docs: DataFrame, window: int, period: int, buckets: int) -> Da
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found, row = batch.column(0).to_numpy(), [], 0
-            for portion in in_portions(batch.column(1).to_pylist()):
+            for portion in in_portions(batch.column(1)):
                 words, counts = hash_words(portion, BLANK_SEPARATED)
                 for own in np.split(words, np.cumsum(counts)[:-1]):
                     if len(own) >= window:
@@ -149,7 +149,7 @@ def repeated_windows(texts: DataFrame, window: int, period: int, buckets: int) -
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places, found, row = batch.column(0).to_numpy(), batch.column(2), [], 0
-            for portion in in_portions(batch.column(1).to_pylist()):
+            for portion in in_portions(batch.column(1)):
                 words, counts = hash_words(portion, BLANK_SEPARATED)
                 for own in np.split(words, np.cumsum(counts)[:-1]):
                     near = np.zeros(len(own) + period, bool)

@@ -68,7 +68,7 @@ def sketches(docs: DataFrame, n: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, hashes = [], []
-            for portion in in_portions(batch.column(1).to_pylist()):
+            for portion in in_portions(batch.column(1)):
                 words, counts = hash_words(portion, PLAIN_WORDS)
                 runs, firsts, at = [], [], 0
                 for start, count in zip(np.cumsum(counts) - counts, counts, strict=True):
@@ -204,7 +204,7 @@ def verified_links(members: DataFrame, n: int, threshold: float, least: list[int
         a, b = a[stay], b[stay]
         if len(a):
             sets = []
-            for portion in in_portions(table["text"].to_pylist()):
+            for portion in in_portions(table["text"]):
                 words, counts = hash_words(portion, PLAIN_WORDS)
                 sets += [np.unique(shingles_of(w, n)) for w in np.split(words, np.cumsum(counts)[:-1])]
             common, size = shared_shingles(sets, a, b), np.array([len(x) for x in sets])

@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,14 +98,14 @@ def score_toxicity(
     labelled = labelled.select("toxic", "text").dropDuplicates(["text"])
     weights, base = feature_weights(labelled, triples, least_share, least_odds)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(triples)
         for texts in batches:
             sums = [
-                base + sum(weights.get(f, 0.0) for f in features_of(text or "", restorer)) for text in texts
+                base + sum(weights.get(f, 0.0) for f in features_of(text.as_py() or "", restorer)) for text in texts
             ]
-            yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
 
     return docs.withColumn(score_column, score(text_column))
 

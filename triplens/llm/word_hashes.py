@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,11 +67,14 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(runs)
 
 
-def in_portions(texts: list[str | None], most: int = 1 << 21):
-    """The texts as UTF-8, in lists of about ``most`` bytes; null counts as empty."""
+def in_portions(texts: pa.Array | pa.ChunkedArray, most: int = 1 << 21) -> Iterator[list[bytes]]:
+    """The texts as UTF-8, in lists of about ``most`` bytes; null counts as empty.
+
+    They leave the column one by one, so a large batch is not copied whole.
+    """
     portion, size = [], 0
     for text in texts:
-        data = (text or "").encode()
+        data = (text.as_py() or "").encode()
         if portion and size + len(data) > most:
             yield portion
             portion, size = [], 0

@@ -15,8 +15,8 @@ from triplens.llm.tables import written
 from triplens.llm.word_hashes import BLANK_SEPARATED, hash_runs, hash_words, in_portions, mixed
 
 PLACES = "id long, at int"
-#: Hashes that one task compares, about 100 MB with their places.
-PER_BUCKET = 2_000_000
+#: Hashes that one task compares, about 15 MB with their places.
+PER_BUCKET = 500_000
 
 
 def difference_cover(period: int) -> tuple[int, ...]:

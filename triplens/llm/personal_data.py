@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplens.llm.spans import SPANS
-from triplens.llm.tables import lower_ascii, words_of, written
+from triplens.llm.tables import words_of, written
 
 KINDS = ("email", "ip", "card", "phone")
 #: Patterns of each kind. Starts inside a run that was tried from its beginning are skipped.
@@ -19,8 +19,8 @@ PATTERNS = {
 #: What a text has to contain for a kind to be looked for.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 SMALL_NUMBER = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-#: A word with something before and after it.
-INNER_WORD = r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+(?=[\x00-\x7F])"
+#: What is part of a word, in either case.
+LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def no_spans() -> Column:
@@ -42,7 +42,7 @@ def _total_length(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, part: total + F.length(part))
 
 
-def placed_matches(text: Column, pattern: str, valid, kind: str, order: int) -> Column:
+def placed_matches(text: Column, pattern: str | Column, valid, kind: str, order: int) -> Column:
     """Spans of the matches that are valid; places come from the lengths of all that stands before."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     ranks = F.filter(
@@ -72,41 +72,55 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def terms_near(found: DataFrame, reach: int) -> DataFrame:
-    """(key, entity, context, term, start, end) for words within ``reach`` characters of personal data."""
-    spans = found.select("key", "text", F.explode("spans").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    first = F.greatest(start - reach, F.lit(0))
-    sides = F.array(
-        F.struct(first.alias("at"), F.substring("text", first + 1, start - first).alias("part")),
-        F.struct(end.alias("at"), F.substring("text", end + 1, F.lit(reach)).alias("part")),
-    )
-    entity = F.lower(F.substring("text", start + 1, end - start))
-    around = spans.select(
-        "key", entity.alias("entity"), F.xxhash64(sides["part"]).alias("context"), F.explode(sides).alias("side")
+def places_of_terms(text: Column, terms: Column) -> Column:
+    """Spans of the words of ``text`` that are among ``terms``, in either case."""
+    # Words have no signs with a meaning in patterns.
+    pattern = F.concat(F.lit(f"(?i)(?<!{LETTER})(?:"), F.array_join(terms, "|"), F.lit(f")(?!{LETTER})"))
+    return placed_matches(text, pattern, lambda m: F.lit(True), "term", len(KINDS))
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
+    """The terms that reveal some value, given different texts and those with ``spans`` among them.
+
+    ``reveals`` tells from the numbers of texts with both, with the value and
+    with the term whether the term reveals the value. It must not turn false
+    when the first number grows.
+    """
+    everywhere = (
+        texts.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_term"))
     )
-    # A word cut off by the reach is not a term, so the outermost ones are left out.
-    whole = placed_matches(
-        F.col("side.part"), INNER_WORD, lambda m: F.length(m) >= 4, "term", len(KINDS)
+    value = lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))
+    values = found.select("text_hash", F.explode(F.array_distinct(F.transform("spans", value))).alias("value"))
+    # Values that stand in the same texts have the same terms, so one of them is enough.
+    same_texts = [F.bit_xor(F.xxhash64("text_hash", F.lit(i))).alias(f"texts_{i}") for i in (0, 1)]
+    judged = (
+        values.groupBy("value")
+        .agg(F.count("*").alias("n_value"), *same_texts)
+        .groupBy("n_value", "texts_0", "texts_1")
+        .agg(F.min("value").alias("value"))
+        .select("value", "n_value")
     )
-    terms = around.select("key", "entity", "context", "side", F.explode(whole).alias("word"))
-    term = lower_ascii(F.substring("side.part", F.col("word.start") + 1, F.col("word.end") - F.col("word.start")))
-    at = F.col("side.at")
-    return terms.select(
-        "key",
-        "entity",
-        "context",
-        term.alias("term"),
-        (at + F.col("word.start")).alias("start"),
-        (at + F.col("word.end")).alias("end"),
+    terms = found.select("text_hash", F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+    values, terms = values.join(judged, "value"), terms.join(everywhere, "term")
+    # Terms too frequent to reveal the value, even if they stood in all of its texts, are not paired with it.
+    at_best = reveals(F.least("n_value", "n_term"), F.col("n_value"), F.col("n_term"))
+    return (
+        values.join(terms, "text_hash")
+        .where(at_best)
+        .groupBy("value", "n_value", "term", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .where(reveals(F.col("n_both"), F.col("n_value"), F.col("n_term")))
+        .select("term")
+        .distinct()
     )
 
 
 def find_personal_data(
     docs: DataFrame,
     disclosure: float = 0.7,
-    least_contexts: int = 3,
-    reach: int = 80,
+    least_texts: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -114,48 +128,52 @@ def find_personal_data(
 
     E-mail and IP addresses, card and phone numbers are found by pattern. How
     much a term reveals one of them is the information they share, counted over
-    the whole collection, as a part of all the information that the protected
-    value carries: 1 if the term stands nowhere else, 0 if it is as frequent
-    everywhere. Terms within ``reach`` characters that share ``disclosure`` or
-    more, in ``least_contexts`` different surroundings, become spans of kind
-    ``term``. Returns per row of ``docs`` the id, ``spans`` and ``text_hash``. A
-    null text counts as empty; other columns are ignored.
+    the different texts of the collection, as a part of all the information that
+    the protected value carries: 1 if the term stands in no text without it, 0
+    if it is as frequent everywhere. Terms that share ``disclosure`` or more, in
+    ``least_texts`` different texts, become spans of kind ``term`` wherever they
+    stand, in texts without the value too. Returns per row of ``docs`` the id,
+    ``spans`` and ``text_hash``. A null text counts as empty; other columns are
+    ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
-    found = docs.select(key, text.alias("text")).withColumn("spans", base_spans(F.col("text")))
+    texts = docs.select(key, text.alias("text"))
+    found = texts.withColumn("spans", base_spans(F.col("text")))
     # The text is needed further only where something was found.
     found = written(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
-    near = written(terms_near(found.where("text is not null"), reach), "nearby-terms")
 
-    contexts = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (
-        near.select("entity", "term", "context")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= least_contexts)
-    )
-    everywhere = (
-        docs.select(F.explode(F.array_distinct(words_of(F.col(text_column)))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-    )
-    rows = F.lit(found.count())
-    shared = F.log2(F.col("n_both") / F.col("n_entity") * rows / F.col("n_term"))
-    carried = F.log2(rows / F.col("n_entity"))
-    revealing = (
-        pairs.join(contexts, "entity").join(everywhere, "term").where(shared >= carried * disclosure).where(carried > 0)
+    copies = found.groupBy(F.col("key.text_hash").alias("copied")).agg(
+        F.min("key.id").alias("first"), F.count("*").alias("n")
     )
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind_order"), "end", F.lit("term").alias("kind"))
-    terms = (
-        near.join(revealing.select("entity", "term"), ["entity", "term"])
+    copies = written(copies.where("n > 1"), "repeated-texts")
+    extra = copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).first()[0]
+    n_texts = F.lit(found.count() - extra)
+    is_copy = (F.col("key.text_hash") == F.col("copied")) & (F.col("key.id") != F.col("first"))
+    once = lambda rows: rows.join(copies, is_copy, "left_anti")
+
+    def reveals(n_both: Column, n_value: Column, n_term: Column) -> Column:
+        shared = F.log2(n_both / n_value * n_texts / n_term)
+        carried = F.log2(n_texts / n_value)
+        return (n_both >= least_texts) & (carried > 0) & (shared >= carried * disclosure)
+
+    with_values = once(found.where("text is not null")).select("key.text_hash", "text", "spans")
+    revealing = written(revealing_terms(once(texts), with_values, reveals), "revealing-terms")
+    told = (
+        texts.select("key", F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+        .join(revealing, "term")
         .groupBy("key")
-        .agg(F.collect_set(span).cast(SPANS).alias("terms"))
+        .agg(F.collect_set("term").alias("terms"))
     )
-    return found.select("key", "spans").join(terms, "key", "left").select(
+    told = written(told, "texts-with-terms")
+    placed = texts.join(told, "key").select("key", places_of_terms(F.col("text"), F.col("terms")).alias("terms"))
+    placed = placed.groupBy("key").agg(F.first("terms").alias("terms"))
+    # Words inside a value go with it.
+    inside = lambda term: F.exists("spans", lambda s: (s["start"] <= term["start"]) & (term["end"] <= s["end"]))
+    terms = F.filter(F.coalesce("terms", no_spans()), lambda term: ~inside(term))
+    return found.select("key", "spans").join(placed, "key", "left").select(
         F.col("key.id").alias(id_column),
-        F.array_sort(F.concat("spans", F.coalesce("terms", no_spans()))).alias("spans"),
+        F.array_sort(F.concat("spans", terms)).alias("spans"),
         F.col("key.text_hash").alias("text_hash"),
     )
 

@@ -42,7 +42,12 @@ def _total_length(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, part: total + F.length(part))
 
 
-def placed_matches(text: Column, pattern: str | Column, valid, kind: str, order: int) -> Column:
+def evaluated_once(value: Column, use) -> Column:
+    """``use(value)``, where functions inside ``use`` do not compute the value again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def placed_matches(text: Column, pattern: str, valid, kind: str, order: int) -> Column:
     """Spans of the matches that are valid; places come from the lengths of all that stands before."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     ranks = F.filter(
@@ -72,11 +77,35 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def places_of_terms(text: Column, terms: Column) -> Column:
-    """Spans of the words of ``text`` that are among ``terms``, in either case."""
-    # Words have no signs with a meaning in patterns.
-    pattern = F.concat(F.lit(f"(?i)(?<!{LETTER})(?:"), F.array_join(terms, "|"), F.lit(f")(?!{LETTER})"))
-    return placed_matches(text, pattern, lambda m: F.lit(True), "term", len(KINDS))
+def word_spans(text: Column, places: Column) -> Column:
+    """Spans of the words at ``places``, which count from 0 and ascend."""
+    gaps, words = F.split(text, f"{LETTER}++", -1), F.regexp_extract_all(text, F.lit(f"{LETTER}++"), F.lit(0))
+    sizes = F.zip_with(
+        gaps, words, lambda gap, word: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(word), F.lit(0)).alias("word"))
+    )
+
+    def spans(sizes: Column) -> Column:
+        def add(done: Column, place: Column) -> Column:
+            passed = F.slice(sizes, done["word"] + 1, place - done["word"])
+            own = F.get(sizes, place)
+            start = F.aggregate(passed, done["at"], lambda at, size: at + size["gap"] + size["word"]) + own["gap"]
+            span = F.struct(start, F.lit(len(KINDS)), start + own["word"], F.lit("term"))
+            return F.struct(
+                (place + 1).alias("word"),
+                (start + own["word"]).alias("at"),
+                F.concat(done["spans"], F.array(span).cast(SPANS)).alias("spans"),
+            )
+
+        none = F.struct(F.lit(0).alias("word"), F.lit(0).cast("bigint").alias("at"), no_spans().alias("spans"))
+        return F.aggregate(places, none, add, lambda done: done["spans"])
+
+    return evaluated_once(sizes, spans)
+
+
+def least_share(part: Column, whole: Column, z: float = 1.96) -> Column:
+    """Lower end of Wilson's 95 % interval for the share of which ``part`` in ``whole`` cases is a sample."""
+    spread = F.sqrt(part * (whole - part) / whole + z * z / 4)
+    return (part + z * z / 2 - z * spread) / (whole + z * z)
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
@@ -120,7 +149,6 @@ def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
 def find_personal_data(
     docs: DataFrame,
     disclosure: float = 0.7,
-    least_texts: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -130,11 +158,13 @@ def find_personal_data(
     much a term reveals one of them is the information they share, counted over
     the different texts of the collection, as a part of all the information that
     the protected value carries: 1 if the term stands in no text without it, 0
-    if it is as frequent everywhere. Terms that share ``disclosure`` or more, in
-    ``least_texts`` different texts, become spans of kind ``term`` wherever they
-    stand, in texts without the value too. Returns per row of ``docs`` the id,
-    ``spans`` and ``text_hash``. A null text counts as empty; other columns are
-    ignored.
+    if it is as frequent everywhere. The share of a term's texts that have the
+    value is taken at the lower end of its 95 % interval, so that few texts count
+    for less. Terms that share ``disclosure`` or more become spans of kind
+    ``term`` wherever they stand, in texts without the value too. For a value in a
+    single text of a large collection, these are all words that hardly any other
+    text has, names or not. Returns per row of ``docs`` the id, ``spans`` and
+    ``text_hash``. A null text counts as empty; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
@@ -153,20 +183,20 @@ def find_personal_data(
     once = lambda rows: rows.join(copies, is_copy, "left_anti")
 
     def reveals(n_both: Column, n_value: Column, n_term: Column) -> Column:
-        shared = F.log2(n_both / n_value * n_texts / n_term)
+        shared = F.log2(least_share(n_both, n_term) * n_texts / n_value)
         carried = F.log2(n_texts / n_value)
-        return (n_both >= least_texts) & (carried > 0) & (shared >= carried * disclosure)
+        return (carried > 0) & (shared >= carried * disclosure)
 
     with_values = once(found.where("text is not null")).select("key.text_hash", "text", "spans")
     revealing = written(revealing_terms(once(texts), with_values, reveals), "revealing-terms")
     told = (
-        texts.select("key", F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
+        texts.select("key", F.posexplode(words_of(F.col("text"))).alias("place", "term"))
         .join(revealing, "term")
         .groupBy("key")
-        .agg(F.collect_set("term").alias("terms"))
+        .agg(F.array_sort(F.collect_set("place")).alias("places"))
     )
     told = written(told, "texts-with-terms")
-    placed = texts.join(told, "key").select("key", places_of_terms(F.col("text"), F.col("terms")).alias("terms"))
+    placed = texts.join(told, "key").select("key", word_spans(F.col("text"), F.col("places")).alias("terms"))
     placed = placed.groupBy("key").agg(F.first("terms").alias("terms"))
     # Words inside a value go with it.
     inside = lambda term: F.exists("spans", lambda s: (s["start"] <= term["start"]) & (term["end"] <= s["end"]))

@@ -96,6 +96,17 @@ def test_vectors_link_as_in_a_comparison_of_all_pairs(spark):
     assert 0.9 * 2 * len(links) <= found <= 2 * len(links)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(2000):
+        a, b = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        rows += [(2 * i, a.tolist()), (2 * i + 1, (0.9001 * a + (1 - 0.9001**2) ** 0.5 * b).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # One in 10,000 may be missed.
+    assert link_near_vectors(table).where("n_links = 1").count() >= 2 * 1998
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]

@@ -43,7 +43,7 @@ def least_linked(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def link_near_vectors(
     vectors: DataFrame,
     cosine: float = 0.9,
-    recall: float = 0.97,
+    recall: float = 0.9999,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_rows: int = 2000,
@@ -75,10 +75,11 @@ def link_near_vectors(
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def buckets(column):
-        result = []
+        result, planes = [], {}
         for v in column:
-            planes = np.random.default_rng(len(v)).standard_normal((tables, bits, len(v)))
-            result.append(((planes @ v) > 0) @ weights)
+            if len(v) not in planes:
+                planes = {len(v): np.random.default_rng(len(v)).standard_normal((tables, bits, len(v)))}
+            result.append(((planes[len(v)] @ v) > 0) @ weights)
         return column.__class__(result)
 
     hashed = written(classes.withColumn("keys", buckets("vector")), "vector-hashes")

@@ -1,8 +1,7 @@
-"""Find license notices: fixed phrases, and lines that contain most of a template's words."""
+"""Find license notices: fixed phrases, and passages that contain most of a template's words."""
 
 from __future__ import annotations
 
-import math
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +40,8 @@ TEMPLATES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 ]
+#: Words in a row that tell a label's notices from those of other licenses, as patterns.
+MARKS: dict[str, str] = {}
 
 
 def phrase_starts(words: Column, phrase: str) -> Column:
@@ -54,23 +55,29 @@ def phrase_starts(words: Column, phrase: str) -> Column:
     return F.when(there & (last >= 0), starts).otherwise(F.array().cast("array<int>"))
 
 
-def template_prefixes(templates: DataFrame, frequency: DataFrame, containment: float) -> DataFrame:
-    """(token, template, label, tokens, size, need, place) for the rarest tokens of each template.
+def template_prefixes(templates: DataFrame, frequency: DataFrame) -> DataFrame:
+    """One row for each of the rarest tokens of each template, in ``token``.
 
-    A line with ``need`` of a template's ``size`` tokens has one at least of its
-    rarest ``size - need + 1``, so only those are looked up. ``place`` is the
-    token's place among the template's, rarest first.
+    A passage with ``need`` of a template's ``size`` tokens has one at least of
+    its rarest ``size - need + 1``, so only those are looked up.
     """
-    tokens = templates.select("template", "label", F.explode("tokens").alias("token"))
+    tokens = templates.select("template", F.explode("tokens").alias("token"))
     ordered = (
         tokens.join(frequency, "token", "left")
-        .groupBy("template", "label")
+        .groupBy("template")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token"))).alias("order"))
-        .select("template", "label", F.col("order.token").alias("tokens"), F.size("order").alias("size"))
-        .withColumn("need", F.ceil(F.col("size") * containment - 1e-9).cast("int"))
+        .select("template", F.col("order.token").alias("order"))
     )
-    rarest = F.slice("tokens", F.lit(1), F.col("size") - F.col("need") + 1)
-    return ordered.select("*", F.posexplode(rarest).alias("place", "token"))
+    rarest = F.slice("order", F.lit(1), F.col("size") - F.col("need") + 1)
+    return templates.join(ordered, "template").withColumn("token", F.explode(rarest)).drop("order")
+
+
+def most_common_words(around: Column, at: Column, tokens: Column, length: Column, mark: Column) -> Column:
+    """The most of ``tokens`` in ``length`` words in a row that have word ``at`` and match ``mark``."""
+    starts = F.sequence(F.greatest(at - length + 1, F.lit(0)), at)
+    passages = F.transform(starts, lambda i: F.slice(around, i + 1, length))
+    marked = F.filter(passages, lambda words: F.regexp_like(F.array_join(words, " "), mark))
+    return F.array_max(F.transform(marked, lambda words: F.size(F.array_intersect(words, tokens))))
 
 
 def scan_licenses(
@@ -78,6 +85,7 @@ def scan_licenses(
     containment: float = 0.8,
     templates: list[tuple[str, str]] = TEMPLATES,
     phrases: dict[str, str] = PHRASES,
+    marks: dict[str, str] = MARKS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -86,57 +94,81 @@ def scan_licenses(
     Returns per row of ``docs``: the id, ``n_words``, ``starts`` (word positions
     of all phrases, ascending), ``phrase_labels``, ``labels`` (those and the
     templates'; both sorted, distinct) and ``score``: 1 with a phrase, else the
-    largest share of a template's distinct words that one line has, if that is
+    largest share of a template's distinct words that one passage has, if that is
     ``containment`` or more, else 0. A null text has no words. Repeated rows are
     returned each; other columns are ignored.
 
-    Lines are joined with templates as token sets. Tokens that no template has
-    are left out first, then lines with too few others. Those are ordered by how
-    often they occur, and only a template's rarest tokens are looked up.
+    A passage is a row of words, over line breaks too, that is longer than the
+    template by as much as ``containment`` lets words be missing. It must also
+    match the label's pattern in ``marks``, if there is one. Texts that have too
+    few of each template's words are left out first. In the others, passages are
+    joined with templates as token sets by a template's rarest tokens.
     """
     spark = docs.sparkSession
     text = F.col(text_column)
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
-    notices = spark.createDataFrame(list(enumerate(templates)), "template int, notice struct<label:string,text:string>")
-    notices = notices.select(
-        "template", "notice.label", F.array_distinct(words_of(F.col("notice.text"))).alias("tokens")
+    rows = [(i, label, notice, marks.get(label, "")) for i, (label, notice) in enumerate(templates)]
+    notices = spark.createDataFrame(rows, "template int, label string, notice string, mark string")
+    need = F.ceil(F.size("tokens") * containment - 1e-9).cast("int")
+    notices = (
+        notices.withColumn("words", words_of(F.col("notice")))
+        .withColumn("tokens", F.array_distinct("words"))
+        .select(
+            "template",
+            "label",
+            F.concat(F.lit(r"\b(?:"), "mark", F.lit(")")).alias("mark"),
+            "tokens",
+            F.size("tokens").alias("size"),
+            need.alias("need"),
+            F.ceil(F.size("words") / containment - 1e-9).cast("int").alias("length"),
+        )
     )
-    tokens = [row["tokens"] for row in notices.select("tokens").collect()]
-    known = F.array(*[F.lit(t) for t in sorted(set(chain.from_iterable(tokens)))])
-    fewest = min((math.ceil(len(t) * containment - 1e-9) for t in tokens), default=1)
+    own = notices.select("tokens", "need", "length").collect()
+    known = F.array(*[F.lit(t) for t in sorted(set(chain.from_iterable(r["tokens"] for r in own)))])
+    longest = max((r["length"] for r in own), default=1)
 
-    # A line break separates words, so the words of a text are those of its lines.
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), words_of)
-    words = docs.select(key, lines.alias("lines")).withColumn("words", F.flatten("lines"))
+    words = docs.select(key, words_of(text).alias("words"))
     places = F.array(
         *[
             F.struct(F.lit(label).alias("label"), phrase_starts(F.col("words"), phrase).alias("starts"))
             for phrase, label in phrases.items()
         ]
     )
+    there = F.array_intersect("words", known)
+    enough = lambda there: F.exists(
+        F.array(*[F.size(F.array_intersect(there, F.array(*map(F.lit, r["tokens"])))) >= r["need"] for r in own]),
+        lambda found: found,
+    )
+    possible = F.get(F.transform(F.array(there), enough), F.lit(0)) if own else F.lit(False)
     base = words.select(
         "key",
         F.size("words").cast("long").alias("n_words"),
         F.filter(places, lambda p: F.size(p["starts"]) > 0).alias("places"),
-        F.filter(
-            F.transform("lines", lambda line: F.array_intersect(line, known)),
-            lambda tokens: F.size(tokens) >= fewest,
-        ).alias("lines"),
+        F.when(possible, F.col("words")).alias("words"),
     )
-    base = written(base, "license-lines")
+    base = written(base, "license-words")
+    candidates = base.where("words is not null").select("key", "words")
     frequency = (
-        base.select(F.explode(F.flatten("lines")).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+        candidates.select(F.explode(F.filter("words", lambda w: F.array_contains(known, w))).alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"))
     )
-    prefixes = written(template_prefixes(notices, frequency, containment), "license-templates")
-    rare = F.array(*[F.lit(r["token"]) for r in prefixes.select("token").distinct().orderBy("token").collect()])
-    lines = base.select("key", F.posexplode("lines").alias("line", "tokens"))
-    lines = lines.where(F.arrays_overlap("tokens", rare))
-    probes = lines.select("key", "line", F.col("tokens").alias("line_tokens"), F.explode("tokens").alias("token"))
-    # The templates are a parameter of a few rows, not data.
-    met = probes.join(F.broadcast(prefixes), "token").where(
-        (F.size("line_tokens") >= F.col("need")) & (F.col("size") - F.col("place") >= F.col("need"))
+    prefixes = written(template_prefixes(notices, frequency), "license-templates")
+    rare = [r["token"] for r in prefixes.select("token").distinct().orderBy("token").collect()]
+    at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
+    first = lambda i: F.greatest(i - (longest - 1), F.lit(0))
+    around = F.transform(
+        at,
+        lambda i: F.struct(
+            F.get("words", i).alias("token"),
+            (i - first(i)).alias("at"),
+            F.slice("words", first(i) + 1, F.lit(2 * longest - 1)).alias("around"),
+        ),
     )
-    common = F.size(F.array_intersect("line_tokens", "tokens"))
+    # The templates are a parameter of a few rows, not data.
+    met = candidates.select("key", F.inline(around)).join(F.broadcast(prefixes), "token")
+    met = met.where(F.size(F.array_intersect("around", "tokens")) >= F.col("need"))
+    common = most_common_words(*map(F.col, ("around", "at", "tokens", "length", "mark")))
     found = (
         met.withColumn("common", common)
         .where(F.col("common") >= F.col("need"))

@@ -41,7 +41,16 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 ]
 #: Words in a row that tell a label's notices from those of other licenses, as patterns.
-MARKS: dict[str, str] = {}
+MARKS = {
+    "mit": r"mit\b|deal in the software\b",
+    "apache-2": r"apache (software )?license (version )?v?2\b",
+    "gpl-3": r"gnu general public license (version |v )?v?3\b|version 3 (0 )?of the gnu general public license\b",
+    "gpl": r"gnu general public license\b",
+    "bsd": r"source and binary forms\b",
+    "mpl-2": r"mozilla public license (version |v )?v?2\b",
+    "cc-by": r"creative commons attribution (?!non|share|no )\w",
+    "cc-by-nc": r"cc by nc\b",
+}
 
 
 def phrase_starts(words: Column, phrase: str) -> Column:

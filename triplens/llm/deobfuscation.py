@@ -38,13 +38,16 @@ SIGN_COST, GAP_COST, DOUBLE_COST, REPEAT_COST = 1.0, 0.1, 2.0, 0.1
 
 DISGUISED = re.compile(
     r"(?<![\w@$!|+])(?:"
-    r"[^\W\d_]+[0-9@$!|+]+[^\W\d_][^\W_@$!|+]*(?:[@$!|+]+[^\W_]+)*"  # a letter, signs, a letter
-    r"|[0-9@$|+][0-9@$!|+]*[^\W\d_]+(?:[0-9@$!|+]+[^\W\d_]+)*[0-9$|]*"  # signs first
-    r"|[^\W_](?:[ .*_-][^\W_]){3,}"  # single letters with gaps
+    r"[^\W\d_]++[0-9@$!|+](?:[^\W_]|[@$!|+])*+"  # letters first
+    r"|[0-9@$|+]++[^\W\d_](?:[^\W_]|[@$!|+])*+"  # signs first
+    r"|[^\W_](?:[ .*_-][^\W_](?![^\W_])){3,}+"  # single letters with gaps
     r")(?!\w)"
 )
+#: Signs that may just end a sentence or a table's cell.
+PUNCTUATION = "!|+"
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-LONGEST = 48
+#: Longer tokens are hardly ever met twice, so what they stand for is not kept.
+LONGEST_KEPT = 48
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -82,41 +85,58 @@ class Restorer:
         self.cost = -np.log(smooth / smooth.sum(axis=2, keepdims=True))
         self.decode = lru_cache(100_000)(self._decode)
 
-    def _decode(self, token: str) -> str:
-        # Paths by their last two letters: the cost so far and the word so far.
-        paths = {(0, 0): (0.0, "")}
+    def _decode(self, token: str) -> tuple[str, ...]:
+        # Paths by their last two letters: the cost so far and the letters so far, last first.
+        paths = {(0, 0): (0.0, None)}
         cost, before = self.cost, ""
-        run = 0
-        for sign in token:
+        run, end = 0, len(token.rstrip(PUNCTUATION))
+        for place, sign in enumerate(token):
             run = run + 1 if sign == before else 1
             before = sign
             letters = [(x, SIGN_COST) for x in LOOKALIKES.get(sign, "")]
             if sign.isalpha():
                 letters = [(sign, 0.0)]
-            skip = GAP_COST if not letters else None
-            if run > 1 and letters:
-                skip = DOUBLE_COST if run == 2 and sign.isalpha() else REPEAT_COST
+            gap = not letters
+            skip = GAP_COST if gap or place >= end else None
+            # Two equal signs stand for two letters; only more are a drawn-out one.
+            if run > 2 and letters:
+                skip = REPEAT_COST
+            elif run == 2 and sign.isalpha():
+                skip = DOUBLE_COST
             options = [(x, price, int(symbols_of(x)[0])) for x, price in letters]
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            if gap:
+                options = [(" ", GAP_COST, 0)]
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (so_far, word) in paths.items():
-                if skip is not None and (so_far + skip, word) < new.get((a, b), (np.inf, "")):
+                if skip is not None and so_far + skip < new.get((a, b), (np.inf,))[0]:
                     new[a, b] = so_far + skip, word
                 for x, price, c in options:
                     total = so_far + price + cost[a, b, c]
-                    if (total, word + x) < new.get((b, c), (np.inf, "")):
-                        new[b, c] = total, word + x
+                    if total < new.get((b, c), (np.inf,))[0]:
+                        new[b, c] = total, (x, word)
             paths = new
-        return min((so_far + cost[a, b, 0], word) for (a, b), (so_far, word) in paths.items())[1]
+        word = min(((so_far + cost[a, b, 0], word) for (a, b), (so_far, word) in paths.items()), key=lambda p: p[0])[1]
+        letters = []
+        while word:
+            letters.append(word[0])
+            word = word[1]
+        return tuple("".join(reversed(letters)).split())
 
     def words(self, text: str) -> list[str]:
         """Plain forms of the disguised words in a lower-case text."""
-        found = [m[0] for m in DISGUISED.finditer(text)]
-        for m in REPEATED.finditer(text):
+        found = {m[0] for m in DISGUISED.finditer(text)}
+        end = 0
+        while m := REPEATED.search(text, end):
             start, end = m.span()
-            while start and text[start - 1].isalpha() and end - start < LONGEST:
+            while start and text[start - 1].isalpha():
                 start -= 1
-            while end < len(text) and text[end].isalpha() and end - start < LONGEST:
+            while end < len(text) and text[end].isalpha():
                 end += 1
-            found.append(text[start:end])
-        parts = (token[i : i + LONGEST] for token in set(found) for i in range(0, len(token), LONGEST))
-        return [self.decode(part) for part in parts]
+            found.add(text[start:end])
+        # Plain words before punctuation are no disguise.
+        found = (token for token in found if not token.rstrip(PUNCTUATION).isalpha() or REPEATED.search(token))
+        return [
+            word
+            for token in found
+            for word in (self.decode(token) if len(token) <= LONGEST_KEPT else self._decode(token))
+        ]

@@ -26,6 +26,19 @@ def test_disguised_words_are_restored(triples, disguised, plain):
     assert plain in Restorer(triples).words(f"you {disguised} there")
 
 
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        ("are a s t u p i d person", ["a", "stupid"]),
+        ("t h e o t h e r p e o p l e i n t h i s p l a c e s a i d a s t u p i d t h i n g", ["people", "stupid", "thing"]),
+        ("id107", ["idiot"]),
+        ("a11", ["all"]),
+    ],
+)
+def test_words_end_at_gaps_and_in_signs(triples, disguised, plain):
+    assert set(plain) <= set(Restorer(triples).words(f"you {disguised}"))
+
+
 def test_plain_words_and_numbers_are_left_alone(triples):
     assert Restorer(triples).words("a plain text, with 12 numbers and 2025 more!") == []
 
@@ -50,3 +63,16 @@ def test_toxic_texts_score_high_whether_disguised_or_not(spark):
     assert kept.where("toxicity = 'x'").count() == 202
     assert without_toxic(docs.limit(0), labels).count() == 0
     assert score_toxicity(docs, labels.limit(0)).where("toxicity between 0 and 1").count() == docs.count()
+
+
+def test_a_rare_insult_counts(spark):
+    rng, words = random.Random(2), [w for w in PLAIN.split() if w not in ("idiot", "stupid", "loser")]
+    rows = []
+    common = ["idiot", "stupid", "loser", "moron", "creep", "dumb"]
+    for i in range(3000):
+        insult = ["nitwit" if i % 360 == 0 else rng.choice(common)] if i % 3 == 0 else []
+        rows.append((i, " ".join(rng.choices(words, k=12) + insult), int(i % 3 == 0)))
+    rows.append((3000, "the people said nitwit", None))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.drop("toxic"), table.select("doc_id", "toxic")
+    assert score_toxicity(docs, labels).where("doc_id = 3000").first().toxicity >= 0.5

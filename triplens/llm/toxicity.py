@@ -26,13 +26,13 @@ def features_of(text: str, restorer: Restorer) -> set[str]:
 
 
 def feature_weights(
-    labelled: DataFrame, triples: np.ndarray, least_share: float, least_odds: float
+    labelled: DataFrame, triples: np.ndarray, least_texts: int, least_odds: float
 ) -> tuple[dict[str, float], float]:
     """Weights of telling features and the score of a text that has none of them, as log odds.
 
-    A feature is kept if it occurs in at least ``least_share`` of the toxic
-    texts, which bounds their number, and is ``exp(least_odds)`` times as
-    frequent there as in other texts.
+    A feature is kept if it occurs in at least ``least_texts`` toxic texts and is
+    ``exp(least_odds)`` times as frequent there as in other texts. The number of
+    labelled texts bounds how many there are.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def feature_weights(
         rows.select("toxic", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .where(F.col("toxic") >= max(3, least_share * toxic))
+        .where(F.col("toxic") >= least_texts)
     )
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     weights, base = {}, math.log(toxic / clean)
@@ -69,7 +69,7 @@ def score_toxicity(
     labels: DataFrame,
     usable: Column | None = None,
     training_rows: int = 50_000,
-    least_share: float = 0.01,
+    least_texts: int = 3,
     least_odds: float = 3.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -96,7 +96,7 @@ def score_toxicity(
     # At most training_rows ids and labels, so broadcasting them is safe.
     labelled = texts.join(F.broadcast(sample), texts["_doc"] == sample["_id"])
     labelled = labelled.select("toxic", "text").dropDuplicates(["text"])
-    weights, base = feature_weights(labelled, triples, least_share, least_odds)
+    weights, base = feature_weights(labelled, triples, least_texts, least_odds)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

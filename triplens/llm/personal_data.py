@@ -147,17 +147,18 @@ def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
 
 
 def perhaps_among(rows: DataFrame, terms: DataFrame, groups: int = 1 << 17) -> DataFrame:
-    """``rows`` without most of those whose ``term`` is not in ``terms``, told by a bit for each hash.
+    """``rows`` without most of those whose ``term`` is not in ``terms``, told by four bits for each hash.
 
     The bits are few and always as many, so every task can have them.
     """
     group = lambda: F.pmod(F.xxhash64("term"), F.lit(groups)).cast("int")
-    bit = lambda: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("term"), F.lit(64)))
-    there = terms.groupBy(group().cast("bigint").alias("id")).agg(F.bit_or(bit()).alias("bits"))
+    one = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("term", F.lit(i)), F.lit(64)))
+    own = lambda: one(0).bitwiseOR(one(1)).bitwiseOR(one(2)).bitwiseOR(one(3))
+    there = terms.groupBy(group().cast("bigint").alias("id")).agg(F.bit_or(own()).alias("bits"))
     every = rows.sparkSession.range(groups).join(there, "id", "left")
     ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
     bits = written(every.agg(ordered["bits"].alias("term_bits")), "term-bits")
-    return rows.join(F.broadcast(bits), F.get("term_bits", group()).bitwiseAND(bit()) != 0, "left_semi")
+    return rows.join(F.broadcast(bits), F.get("term_bits", group()).bitwiseAND(own()) == own(), "left_semi")
 
 
 def find_personal_data(

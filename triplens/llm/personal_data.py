@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplens.llm.spans import SPANS
-from triplens.llm.tables import words_of, written
+from triplens.llm.tables import perhaps_among, words_of, written
 
 KINDS = ("email", "ip", "card", "phone")
 #: Patterns of each kind. Starts inside a run that was tried from its beginning are skipped.
@@ -146,21 +146,6 @@ def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
     )
 
 
-def perhaps_among(rows: DataFrame, terms: DataFrame, groups: int = 1 << 17) -> DataFrame:
-    """``rows`` without most of those whose ``term`` is not in ``terms``, told by four bits for each hash.
-
-    The bits are few and always as many, so every task can have them.
-    """
-    group = lambda: F.pmod(F.xxhash64("term"), F.lit(groups)).cast("int")
-    one = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("term", F.lit(i)), F.lit(64)))
-    own = lambda: one(0).bitwiseOR(one(1)).bitwiseOR(one(2)).bitwiseOR(one(3))
-    there = terms.groupBy(group().cast("bigint").alias("id")).agg(F.bit_or(own()).alias("bits"))
-    every = rows.sparkSession.range(groups).join(there, "id", "left")
-    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
-    bits = written(every.agg(ordered["bits"].alias("term_bits")), "term-bits")
-    return rows.join(F.broadcast(bits), F.get("term_bits", group()).bitwiseAND(own()) == own(), "left_semi")
-
-
 def find_personal_data(
     docs: DataFrame,
     disclosure: float = 0.7,
@@ -206,7 +191,7 @@ def find_personal_data(
     revealing = written(revealing_terms(once(texts), with_values, reveals), "revealing-terms")
     words = texts.select("key", F.posexplode(words_of(F.col("text"))).alias("place", "term"))
     told = (
-        perhaps_among(words, revealing)
+        perhaps_among(words, revealing, "term")
         .join(revealing, "term")
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("place")).alias("places"))

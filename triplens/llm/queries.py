@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplens.llm.contamination import find_contamination
+from triplens.llm.filter_audit import failure_counts, order_effects
 from triplens.llm.licenses import scan_licenses
+from triplens.llm.line_dedup import drop_repeated_lines
 from triplens.llm.near_vectors import link_near_vectors
 from triplens.llm.packing import pack_documents
 from triplens.llm.passages import remove_repeated_passages
@@ -17,7 +19,8 @@ from triplens.llm.prefix_counts import prefix_token_counts
 from triplens.llm.secret_scan import BASE_RULES, scan_versions
 from triplens.llm.similar_texts import link_similar_texts
 from triplens.llm.spans import count_of, span_digest, span_list
-from triplens.llm.tokenizer import default_tokenizer
+from triplens.llm.token_alignment import align_tokens
+from triplens.llm.tokenizer import default_piece_tokenizer, default_tokenizer
 from triplens.llm.toxicity import score_toxicity
 from triplens.plans.workspace import scratch_path
 
@@ -115,3 +118,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         span_digest(spans, list(KINDS)).alias("base_sha256"),
         span_list(spans).alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokens(table(spark, folder, "documents"), default_tokenizer(), default_piece_tokenizer())
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of running them."""
+    return order_effects(failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines left in every document without those that stand in an earlier one."""
+    left = drop_repeated_lines(table(spark, folder, "documents"), min_documents=2, min_chars=10)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import numpy as np
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
@@ -102,7 +103,7 @@ def test_alignment_matches_whole_texts(spark, scratch_dir):
     found = {r.doc_id: tuple(r)[1:] for r in aligned_tokens(spark, scratch_dir).collect()}
     assert found == {i: (*own[:6], digest(own[6])) for i, own in expected.items()}
     # With few counts sent to the tasks, most pairs are looked up by a join.
-    for frequent in (0.5, 20):
+    for frequent in (1, 100):
         rows = align_tokens(docs, default_tokenizer(), default_piece_tokenizer(), frequent, keep_groups=True).collect()
         assert {r.doc_id: (*tuple(r)[1:7], r.groups) for r in rows} == expected
 
@@ -110,7 +111,7 @@ def test_alignment_matches_whole_texts(spark, scratch_dir):
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two"), (None, "one"), (1, "six")], "doc_id int, text string")
     models = default_tokenizer(), default_piece_tokenizer()
-    rows = [align_tokens(docs, *models, frequent).orderBy("doc_id", "n_a").collect() for frequent in (0.5, 1000)]
+    rows = [align_tokens(docs, *models, frequent).orderBy("doc_id", "n_a").collect() for frequent in (1, 1000)]
     assert rows[0] == rows[1]
     assert [(r.doc_id, r.n_links, r.count_sum) for r in rows[0]] == [(None, 1, 3), (1, 1, 1), (1, 2, 5), (1, 2, 5)]
     assert align_tokens(docs.limit(0), *models).count() == 0
@@ -118,5 +119,6 @@ def test_repeated_rows_and_empty_tables(spark):
 
 @given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)))
 def test_galloping_finds_every_place(short, long):
-    long = sorted(long)
-    assert ranks_by_galloping(sorted(short), long) == [bisect_left(long, x) for x in sorted(short)]
+    short, long = sorted(short), sorted(long)
+    found = ranks_by_galloping(np.array(short, int), np.array(long, int), apart=8)
+    assert found.tolist() == [bisect_left(long, x) for x in short]

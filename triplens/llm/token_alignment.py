@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,158 +14,179 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triplens.llm.prefix_counts import BLANKS
 from triplens.llm.tables import written
 from triplens.llm.tokenizer import byte_bpe
 
-#: Spaces at which a text can be cut: no token of either kind holds one after something else.
-CUTS = re.compile(rf" (?<=[^{BLANKS}] )(?!\Z)")
 #: A pair of ids is one number, the SentencePiece id in its upper half.
 HALF = 32
 
 
-def ranks_by_galloping(short: list[int], long: list[int]) -> list[int]:
+def ranks_by_galloping(short: np.ndarray, long: np.ndarray, apart: int = 64) -> np.ndarray:
     """How many values of ``long`` are below each value of ``short``; both ascend.
 
-    From where the last value was found, steps double until they pass the next
-    one. A binary search then finds its place within the last step.
+    From a place not beyond the value's own, steps double until they would pass
+    it; then they halve, as in a binary search. Every 64th value starts at the
+    front, the others where the last of those was found. All of them go at once.
     """
-    found, low = [], 0
-    for value in short:
-        step = 1
-        while low + step <= len(long) and long[low + step - 1] < value:
-            step *= 2
-        low = bisect_left(long, value, low + step // 2, min(low + step - 1, len(long)))
-        found.append(low)
-    return found
+    if len(short) > apart:
+        low = np.repeat(ranks_by_galloping(short[::apart], long), apart)[: len(short)]
+    else:
+        low = np.zeros(len(short), np.int64)
+    padded, step, going = np.append(long, np.iinfo(np.int64).max), 1, np.arange(len(short))
+    while len(going):
+        passed = padded[np.minimum(low[going] + step - 1, len(long))]
+        going = going[passed < short[going]]
+        low[going] += step
+        step *= 2
+    while step > 1:
+        step //= 2
+        low += step * (padded[np.minimum(low + step - 1, len(long))] < short)
+    return low
+
+
+class Alignment(NamedTuple):
+    """Links between two lists of tokens, and the groups of those that begin and end together."""
+
+    #: Ranks of the linked tokens in both lists.
+    link_a: np.ndarray
+    link_b: np.ndarray
+    #: Ranks behind the last token of each group.
+    cut_a: np.ndarray
+    cut_b: np.ndarray
+
+
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> Alignment:
+    """Align two lists of tokens, given by where they end; both must end at the same place.
+
+    The ends of the shorter list are looked up in the longer one. Between the places
+    of two neighbours lie the tokens that the second one overlaps.
+    """
+    if len(ends_a) > len(ends_b):
+        link_b, link_a, cut_b, cut_a = align(ends_b, ends_a)
+        return Alignment(link_a, link_b, cut_a, cut_b)
+    place = ranks_by_galloping(ends_a, ends_b)
+    common = ends_b[place] == ends_a
+    first = np.zeros_like(place)
+    first[1:] = place[:-1] + common[:-1]
+    overlapped = place - first + 1
+    before = np.cumsum(overlapped) - overlapped
+    link_a = np.repeat(np.arange(len(place)), overlapped)
+    link_b = np.arange(len(link_a)) + np.repeat(first - before, overlapped)
+    return Alignment(link_a, link_b, np.flatnonzero(common) + 1, place[common] + 1)
+
+
+class Vocabularies:
+    """Both encoders, and how many bytes each of their tokens covers."""
+
+    def __init__(self, byte_tokenizer: str, piece_tokenizer: str) -> None:
+        self.byte_level = byte_bpe(byte_tokenizer)
+        self.size_a = np.array([len(self.byte_level.decode_single_token_bytes(i)) for i in range(self.byte_level.n_vocab)])
+        self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_tokenizer)
+        spelled = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.bytes_b = [
+            bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(spelled)
+        ]
+        self.size_b = np.array([len(piece) for piece in self.bytes_b])
+        # How an id is written: before another one, at the end of a group's first half, and of its second.
+        numbers = [b"%d" % i for i in range(max(len(self.size_a), len(self.size_b)))]
+        self.written = [number + mark for mark in (b",", b"|", b";") for number in numbers]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a space and ``text`` in both vocabularies, or none if the pieces do not spell them."""
+        pieces = self.pieces.encode(text) if text else []
+        whole = " " + text
+        if not pieces or b"".join(map(self.bytes_b.__getitem__, pieces)) != whole.encode():
+            return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        return self.byte_level.encode_to_numpy(whole, disallowed_special=()), np.array(pieces, np.uint32)
+
+    def write_groups(self, a: np.ndarray, b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> list[bytes]:
+        """All ids as text in the order of their groups, each with the mark that follows it."""
+        in_a, in_b = np.diff(cut_a, prepend=0), np.diff(cut_b, prepend=0)
+        marks, found = len(self.written) // 3, np.empty(len(a) + len(b), np.int64)
+        marked_a, marked_b = a.astype(np.int64), b.astype(np.int64)
+        marked_a[cut_a - 1] += marks
+        marked_b[cut_b - 1] += 2 * marks
+        found[np.arange(len(a)) + np.repeat(cut_b - in_b, in_a)] = marked_a
+        found[np.arange(len(b)) + np.repeat(cut_a, in_b)] = marked_b
+        return list(map(self.written.__getitem__, found.tolist()))
 
 
-def overlaps(short: list[int], long: list[int]) -> tuple[list[tuple[int, int]], list[int]]:
-    """For tokens given by their ends: the range of long-list tokens that each short-list token
-    overlaps, and the ranks in the short list at which tokens of both end.
+@lru_cache(maxsize=1)
+def vocabularies(byte_tokenizer: str, piece_tokenizer: str) -> Vocabularies:
+    """The encoders, loaded once for all tasks of a Python worker."""
+    return Vocabularies(byte_tokenizer, piece_tokenizer)
 
-    Both lists must end at the same place.
-    """
-    ranges, common, first = [], [], 0
-    for rank, (end, place) in enumerate(zip(short, ranks_by_galloping(short, long), strict=True)):
-        ranges.append((first, place + 1))
-        first = place
-        if long[place] == end:
-            common.append(rank)
-            first += 1
-    return ranges, common
-
-
-class Aligned(NamedTuple):
-    """The alignment of one stretch of text."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    #: ``a1,a2|b1;a3|b2,b3``: the ids of tokens that cover the same bytes.
-    groups: str
-    #: The pairs of ids that overlap, as 64-bit numbers.
-    links: bytes
-
-
-class TokenAligner:
-    """Alignments of texts, with those of short stretches remembered for when they occur again.
-
-    The tokens of both kinds end at every space that follows something else, so a
-    text is cut there and its stretches are aligned one by one. Once ``kept``
-    stretches are remembered, those not met again are forgotten.
-    """
 
-    def __init__(self, byte_tokenizer: str, piece_tokenizer: str, kept: int = 150_000) -> None:
-        encoding = byte_bpe(byte_tokenizer)
-        self.encode_a = encoding.encode_ordinary
-        self.size_a = {i: len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)}
-        model = sentencepiece.SentencePieceProcessor(model_file=piece_tokenizer)
-        self.encode_b = model.encode
-        self.bytes_b = []
-        for i in range(model.get_piece_size()):
-            piece = model.id_to_piece(i).replace("▁", " ")
-            if re.search("[^ ] ", piece):
-                raise ValueError(f"{piece_tokenizer} has a token with a space after something else")
-            self.bytes_b.append(bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.encode())
-        self.kept = kept
-        self.known: dict[str, Aligned | None] = {}
-        self.older: dict[str, Aligned | None] = {}
-
-    def of_stretch(self, stretch: str) -> Aligned | None:
-        """The alignment of a space and ``stretch``, or None if the pieces do not spell them."""
-        text = " " + stretch
-        a, b = self.encode_a(text), self.encode_b(stretch)
-        parts = [self.bytes_b[i] for i in b]
-        if b"".join(parts) != text.encode():
-            return None
-        ends_a = list(accumulate(self.size_a[i] for i in a))
-        ends_b = list(accumulate(map(len, parts)))
-        if len(a) <= len(b):
-            ranges, common = overlaps(ends_a, ends_b)
-            links = [(b[j] << HALF) | i for i, (low, high) in zip(a, ranges, strict=True) for j in range(low, high)]
-            cuts = [(rank + 1, ranges[rank][1]) for rank in common]
-        else:
-            ranges, common = overlaps(ends_b, ends_a)
-            links = [(j << HALF) | a[i] for j, (low, high) in zip(b, ranges, strict=True) for i in range(low, high)]
-            cuts = [(ranges[rank][1], rank + 1) for rank in common]
-        groups, from_a, from_b = [], 0, 0
-        for to_a, to_b in cuts:
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            from_a, from_b = to_a, to_b
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), np.array(links, "<i8").tobytes())
-
-    def of_text(self, text: str) -> list[Aligned]:
-        """The alignments of all stretches of a text, or none if its pieces do not spell it."""
-        found, known = [], self.known
-        for stretch in CUTS.split(text) if text else []:
-            if stretch in known:
-                own = known[stretch]
-            else:
-                own = self.older.get(stretch) or self.of_stretch(stretch)
-                if len(stretch) <= 64:
-                    if len(known) >= self.kept:
-                        self.older, self.known = known, {}
-                        known = self.known
-                    known[stretch] = own
-            if own is None:
-                return []
-            found.append(own)
-        return found
+def in_portions(ids: Iterator[tuple[np.ndarray, np.ndarray]], most: int = 1 << 18) -> Iterator[list]:
+    """Pairs of id lists, together about ``most`` ids at a time."""
+    portion, size = [], 0
+    for a, b in ids:
+        portion.append((a, b))
+        size += len(a)
+        if size >= most:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
-@lru_cache(maxsize=1)
-def token_aligner(byte_tokenizer: str, piece_tokenizer: str) -> TokenAligner:
-    """One aligner for all tasks of a Python worker."""
-    return TokenAligner(byte_tokenizer, piece_tokenizer)
+class Portion:
+    """Several texts aligned in one go, as if they were one text."""
+
+    def __init__(self, known: Vocabularies, ids: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.a, self.b = (np.concatenate(own) for own in zip(*ids, strict=True))
+        self.n_a, self.n_b = (np.array([len(x) for x in own], np.int64) for own in zip(*ids, strict=True))
+        self.found = align(np.cumsum(known.size_a[self.a]), np.cumsum(known.size_b[self.b]))
+        self.links = (self.b[self.found.link_b].astype(np.int64) << HALF) | self.a[self.found.link_a]
 
+    def per_text(self, ranks_a: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        """Sums of ``values`` by text, or how many there are; each belongs to a token of the first list."""
+        ends = np.searchsorted(ranks_a, np.cumsum(self.n_a))
+        sums = ends if values is None else np.append(0, np.cumsum(values))[ends]
+        return np.diff(sums, prepend=0)
 
-def links_of(aligned: list[Aligned]) -> np.ndarray:
-    return np.frombuffer(b"".join(own.links for own in aligned), "<i8")
 
+def encode_texts(
+    docs: DataFrame,
+    byte_tokenizer: str,
+    piece_tokenizer: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Per row the id, and the ids of its tokens in both vocabularies as little-endian 32-bit numbers."""
+    fields = [T.StructField(id_column, docs.schema[id_column].dataType)]
+    fields += [T.StructField("ids_a", T.BinaryType()), T.StructField("ids_b", T.BinaryType())]
 
-def count_links(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, text_column: str = "text") -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabularies(byte_tokenizer, piece_tokenizer)
+        for batch in batches:
+            found: tuple[list, list] = ([], [])
+            for text in batch.column(1):
+                for column, ids in zip(found, known.encode(text.as_py() or ""), strict=True):
+                    column.append(ids.astype("<u4").tobytes())
+            arrays = [pa.array(column, pa.binary()) for column in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [f.name for f in fields])
+
+    return docs.select(id_column, text_column).mapInArrow(encode, T.StructType(fields))
+
+
+def ids_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two id lists of each row, from the columns that ``encode_texts`` makes."""
+    for a, b in zip(batch.column("ids_a"), batch.column("ids_b"), strict=True):
+        yield np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")
+
+
+def count_links(encoded: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
     """How often each pair of ids overlaps in all texts: ``pair``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = token_aligner(byte_tokenizer, piece_tokenizer)
-
-        def counted(links: list[np.ndarray]) -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(links), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
+        known = vocabularies(byte_tokenizer, piece_tokenizer)
+        for ids in in_portions(ids for batch in batches for ids in ids_in(batch)):
+            pairs, n = np.unique(Portion(known, ids).links, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
 
-        waiting, size = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(links_of(aligner.of_text(text.as_py() or "")))
-                size += len(waiting[-1])
-                if size > 1 << 21:
-                    yield counted(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield counted(waiting)
-
-    pairs = docs.select(text_column).mapInArrow(count, "pair long, n long")
+    pairs = encoded.select("ids_a", "ids_b").mapInArrow(count, "pair long, n long")
     return pairs.groupBy("pair").agg(F.sum("n").alias("n"))
 
 
@@ -176,7 +194,7 @@ def align_tokens(
     docs: DataFrame,
     byte_tokenizer: str,
     piece_tokenizer: str,
-    frequent_pairs: int = 1 << 18,
+    frequent_pairs: int = 1 << 19,
     keep_groups: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -194,52 +212,50 @@ def align_tokens(
     what their pieces spell have no tokens: zeros and ''. Repeated rows count each,
     an empty table gives no rows, and other columns are ignored.
 
-    Counts of the pairs that hold more than one in ``frequent_pairs`` of all links
-    are sent to every task; there can't be more of them than that. Links of rarer
-    pairs are joined with their counts.
+    Each text is encoded once. The counts of the ``frequent_pairs`` most frequent
+    pairs are sent to every task; links of rarer pairs are joined with their counts.
     """
-    spark = docs.sparkSession
-    counts = written(count_links(docs, byte_tokenizer, piece_tokenizer, text_column), "link-counts")
-    piece = F.shiftright("pair", HALF).alias("piece")
-    highest = counts.groupBy(piece).agg(F.max("n").alias("highest"))
+    models = byte_tokenizer, piece_tokenizer
+    spark, encoded = docs.sparkSession, written(encode_texts(docs, *models, id_column, text_column), "token-ids")
+    counts = written(count_links(encoded, *models), "link-counts")
+    piece = F.shiftright("pair", HALF)
     # No more rows than the vocabulary has pieces.
-    judged = counts.withColumn("piece", piece).join(F.broadcast(highest), "piece")
+    highest = F.broadcast(counts.groupBy(piece.alias("piece")).agg(F.max("n").alias("highest")))
+    judged = counts.withColumn("piece", piece).join(highest, "piece")
     judged = written(judged.select("pair", "n", (F.col("n") == F.col("highest")).cast("long").alias("best")), "links")
-    least = (judged.agg(F.sum("n")).first()[0] or 0) / frequent_pairs
-    usual = judged.where(F.col("n") > least).orderBy("pair").toArrow()
+    usual = judged.orderBy(F.desc("n")).limit(frequent_pairs).toArrow().sort_by("pair")
     table = spark.sparkContext.broadcast([usual.column(name).to_numpy() for name in ("pair", "n", "best")])
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    fields = [T.StructField(id_column, docs.schema[id_column].dataType)]
-    fields += [T.StructField(name, T.LongType()) for name in numbers]
+    fields = [encoded.schema[id_column], *(T.StructField(name, T.LongType()) for name in numbers)]
     fields += [T.StructField("groups_sha256", T.StringType()), T.StructField("rare", T.ArrayType(T.LongType()))]
     fields += [T.StructField("groups", T.StringType())] * keep_groups
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = token_aligner(byte_tokenizer, piece_tokenizer)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabularies(*models)
         pairs, n, best = table.value
-
-        def row(text: str) -> list:
-            found = aligner.of_text(text)
-            if not found:
-                return [0] * 6 + ["", [], ""][: 2 + keep_groups]
-            links = links_of(found)
-            at = np.searchsorted(pairs, links)
-            at[at == len(pairs)] = 0
-            usual = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-            at = at[usual]
-            groups = ";".join([own.groups for own in found])
-            sums = [sum(column) for column in list(zip(*found, strict=True))[:3]]
-            sums += [len(links), int(best[at].sum()), int(n[at].sum())]
-            return [*sums, hashlib.sha256(groups.encode()).hexdigest(), links[~usual], groups][: 8 + keep_groups]
-
         for batch in batches:
-            columns = list(zip(*[row(text.as_py() or "") for text in batch.column(1)], strict=True))
-            types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64()), pa.string()]
-            arrays = [pa.array(c, t) for c, t in zip(columns or [[]] * (len(fields) - 1), types, strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [f.name for f in fields])
-
-    rows = written(docs.select(id_column, text_column).mapInArrow(align, T.StructType(fields)), "aligned")
+            done = 0
+            for ids in in_portions(ids_in(batch)):
+                own = Portion(known, ids)
+                found = own.found
+                at = np.searchsorted(pairs, own.links)
+                is_usual = np.append(pairs, -1)[at] == own.links
+                sums = [own.per_text(found.link_a, np.append(x, 0)[at] * is_usual) for x in (best, n)]
+                rare = own.per_text(found.link_a, ~is_usual)
+                columns = [own.n_a, own.n_b, own.per_text(found.cut_a - 1), own.per_text(found.link_a), *sums]
+                tokens, ends = known.write_groups(own.a, own.b, found.cut_a, found.cut_b), np.cumsum(own.n_a + own.n_b)
+                groups = [b"".join(tokens[i:j])[:-1] for i, j in zip(np.append(0, ends), ends, strict=False)]
+                digests = [hashlib.sha256(text).hexdigest() if text else "" for text in groups]
+                offsets = pa.array(np.append(0, np.cumsum(rare)), pa.int32())
+                arrays = [pa.array(column, pa.int64()) for column in columns] + [pa.array(digests, pa.string())]
+                arrays.append(pa.ListArray.from_arrays(offsets, pa.array(own.links[~is_usual])))
+                arrays += [pa.array([text.decode() for text in groups], pa.string())] * keep_groups
+                keys = batch.column(id_column).slice(done, len(ids))
+                done += len(ids)
+                yield pa.RecordBatch.from_arrays([keys, *arrays], [f.name for f in fields])
+
+    rows = written(encoded.mapInArrow(measure, T.StructType(fields)), "aligned")
     # Equal groups have equal links, so repeated rows are looked up once.
     key = F.struct(F.col(id_column).alias("id"), "groups_sha256").alias("key")
     rare = rows.where(F.size("rare") > 0).select(key, "rare").distinct().select("key", F.explode("rare").alias("pair"))

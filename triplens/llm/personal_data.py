@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +110,16 @@ def least_share(part: Column, whole: Column, z: float = 1.96) -> Column:
     return (part + z * z / 2 - z * spread) / (whole + z * z)
 
 
+def bits_beyond_chance(part: Column, whole: Column, share: Column) -> Column:
+    """Evidence, in bits, that ``part`` of ``whole`` cases are more than a chance of ``share`` each gives.
+
+    Chance gives as many or more at most once in two to the power of the result.
+    """
+    rate = part / whole
+    others = F.when(part < whole, (1 - rate) * F.log2((1 - rate) / (1 - share))).otherwise(0.0)
+    return F.when((rate > share) & (share < 1), whole * (rate * F.log2(rate / share) + others)).otherwise(0.0)
+
+
 def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
     """The terms that reveal some value, given different texts and those with ``spans`` among them.
 
@@ -149,6 +161,7 @@ def revealing_terms(texts: DataFrame, found: DataFrame, reveals) -> DataFrame:
 def find_personal_data(
     docs: DataFrame,
     disclosure: float = 0.7,
+    least_certain: float = 0.4,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -160,10 +173,15 @@ def find_personal_data(
     the protected value carries: 1 if the term stands in no text without it, 0
     if it is as frequent everywhere. The share of a term's texts that have the
     value is taken at the lower end of its 95 % interval, so that few texts count
-    for less. Terms that share ``disclosure`` or more become spans of kind
-    ``term`` wherever they stand, in texts without the value too. For a value in a
-    single text of a large collection, these are all words that hardly any other
-    text has, names or not. Returns per row of ``docs`` the id, ``spans`` and
+    for less. Terms that share ``disclosure`` or more become spans of kind ``term``
+    in all texts with the value. A term that stands in other texts too has to tell
+    the value with certainty, whatever the size of the collection: the value is in
+    ``least_certain`` or more of the term's texts, by the same interval, and chance
+    would bring any of all the pairs of values and terms together as often in one
+    collection out of a hundred. It is then marked wherever it stands. So texts
+    without personal data keep words that only happen to be rare, while in a text
+    with a value, words that no other text has count as revealing, names or not.
+    Returns per row of ``docs`` the id, ``spans`` and
     ``text_hash``. A null text counts as empty; other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -182,12 +200,18 @@ def find_personal_data(
     is_copy = (F.col("key.text_hash") == F.col("copied")) & (F.col("key.id") != F.col("first"))
     once = lambda rows: rows.join(copies, is_copy, "left_anti")
 
+    with_values = once(found.where("text is not null")).select("key.text_hash", "text", "spans")
+    n_values = with_values.agg(F.sum(F.size("spans"))).first()[0] or 0
+    n_words = with_values.select(F.explode(words_of(F.col("text"))).alias("word")).agg(F.count_distinct("word")).first()[0]
+    bits_needed = log2(max(1, n_values * n_words) * 100)
+
     def reveals(n_both: Column, n_value: Column, n_term: Column) -> Column:
-        shared = F.log2(least_share(n_both, n_term) * n_texts / n_value)
+        certain = least_share(n_both, n_term)
         carried = F.log2(n_texts / n_value)
-        return (carried > 0) & (shared >= carried * disclosure)
+        shares_enough = F.log2(certain * n_texts / n_value) >= carried * disclosure
+        no_chance = bits_beyond_chance(n_both, n_value, n_term / n_texts) >= bits_needed
+        return (carried > 0) & shares_enough & ((n_both == n_term) | ((certain >= least_certain) & no_chance))
 
-    with_values = once(found.where("text is not null")).select("key.text_hash", "text", "spans")
     revealing = written(revealing_terms(once(texts), with_values, reveals), "revealing-terms")
     words = texts.select("key", F.posexplode(words_of(F.col("text"))).alias("place", "term"))
     told = (

@@ -33,6 +33,20 @@ def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.sqrt(a))
 
 
+def globe_cells(lon: Column, lat: Column, width: float, reach: float = 0.0) -> Column:
+    """Numbers of the cubes of ``width`` metres that lie within ``reach`` of a place along each axis.
+
+    The cubes form a grid through the Earth, so there is no special case at the
+    poles or the date line. Places at most ``reach`` apart share a cube: the own
+    one of either, which comes alone with a ``reach`` of 0.
+    """
+    phi, lmb, radius = F.radians(lat), F.radians(lon), F.lit(EARTH_RADIUS_M)
+    axes = [radius * F.cos(phi) * F.cos(lmb), radius * F.cos(phi) * F.sin(lmb), radius * F.sin(phi)]
+    x, y, z = (F.sequence(F.floor((at - reach) / width), F.floor((at + reach) / width)) for at in axes)
+    cells = F.transform(x, lambda a: F.flatten(F.transform(y, lambda b: F.transform(z, lambda c: F.xxhash64(a, b, c)))))
+    return F.flatten(cells)
+
+
 def degree_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
     """Euclidean distance in degrees, treating (lon, lat) as plane coordinates."""
     return F.sqrt(F.pow(lon1 - lon2, 2) + F.pow(lat1 - lat2, 2))

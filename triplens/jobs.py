@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplens.operators import activity as AC
 from triplens.operators import analytics as A
+from triplens.operators import dispatch as D
 from triplens.operators import gps as GPS
+from triplens.operators import hot_spots as H
 from triplens.operators import measures as M
 from triplens.operators import normalize as N
 from triplens.operators import profile as PR
 from triplens.operators import proximity as PX
+from triplens.operators import routes as R
 from triplens.operators import store as ST
 from triplens.plans import append, files, load, purge, repair, report, validate
 from triplens.plans.profile import profile_trip_log as _profile
@@ -34,6 +37,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_log(spark, os.path.join(data_dir, TRIP_LOG_FILE))
 
 
+def _duty_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_trip_log(spark, os.path.join(data_dir, "duty_log.parquet"))
+
+
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.build_trips_table(_log(spark, data_dir))
 
@@ -144,6 +151,22 @@ def remove_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return GPS.remove_gps_jumps(_trips(spark, data_dir))
 
 
+def simplify_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.simplify_traces(_trips(spark, data_dir))
+
+
+def same_route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.same_route_trips(_trips(spark, data_dir))
+
+
+def nearest_free_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.nearest_free_taxis(_duty_log(spark, data_dir))
+
+
+def pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.pickup_hot_spots(_log(spark, data_dir))
+
+
 def traffic_speed_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return GPS.traffic_speed_by_area(N.trips_without_ids(_log(spark, data_dir)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplens.functions.geo import EARTH_RADIUS_M, globe_cells, haversine_m
 from triplens.operators.measures import SAMPLE_SECONDS
 from triplens.operators.normalize import build_trips_table
-from triplens.plans.workspace import materialise
+from triplens.plans.workspace import stored
 
 #: Vehicles and bookings meet in slots of time, so that only those of about the same hour are compared.
 SLOT_SECONDS = 900
@@ -75,12 +75,12 @@ def nearest_free_taxis(
 
     Bookings look around themselves in a ring that grows: first within
     ``first_radius_m``; those that find fewer than ``k`` vehicles look again,
-    ``growth`` times as far, until they have ``k`` or have seen the whole globe. A
-    booking is compared only with vehicles free at about its time, in the cells of a
+    ``growth`` times as far, and then by the square of the last step each time, until
+    they have ``k`` or have seen the whole globe. A booking is compared only with vehicles free at about its time, in the cells of a
     grid that its ring touches.
     """
-    ends = materialise(trip_ends(log))
-    free = materialise(free_spells(ends, max_idle_seconds))
+    ends = stored(trip_ends(log), "trip-ends")
+    free = stored(free_spells(ends, max_idle_seconds), "free-spells")
     slots = F.explode(F.sequence(F.floor(F.col("free_from") / SLOT_SECONDS), F.floor(F.col("free_until") / SLOT_SECONDS)))
     free = free.withColumn("slot", slots)
     waiting = ends.where(F.col("caller_id").isNotNull()).select(
@@ -113,9 +113,9 @@ def nearest_free_taxis(
         near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         if radius < farthest:
             near = near.withColumn("known", F.count("*").over(Window.partitionBy("booking"))).where(F.col("known") == k)
-        near = materialise(near.select("booking", "rank", "taxi_id", "distance_m"))
+        near = stored(near.select("booking", "rank", "taxi_id", "distance_m"), "nearest-vehicles")
         found = near if found is None else found.unionByName(near)
-        waiting = materialise(waiting.join(near.where("rank = 1"), "booking", "left_anti"))
+        waiting = stored(waiting.join(near.where("rank = 1"), "booking", "left_anti"), "waiting-bookings")
         if radius >= farthest or waiting.isEmpty():
             return found.withColumnRenamed("booking", "trip_id")
-        radius = min(radius * growth, farthest)
+        radius, growth = min(radius * growth, farthest), growth**2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from triplens.functions.geo import globe_cells, haversine_m
 from triplens.operators.measures import parsed_log
-from triplens.plans.workspace import materialise
+from triplens.plans.workspace import stored
 
 
 def connected(links: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -46,17 +46,18 @@ def pickup_hot_spots(log: DataFrame, radius_m: float = 50.0, one_in: int = 500)
     spark, margin = log.sparkSession, radius_m * (1 + 1e-6)
     first = F.element_at("trace", 1)
     pickups = parsed_log(log).where(F.col("n_samples") >= 1).select(first["lon"].alias("lon"), first["lat"].alias("lat"))
-    places = materialise(pickups.groupBy("lon", "lat").agg(F.count("*").alias("n")))
+    places = stored(pickups.groupBy("lon", "lat").agg(F.count("*").alias("n")), "pickup-places")
     total = places.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     is_enough = lambda n: n * one_in >= total
 
     cells = lambda reach: globe_cells(F.col("lon"), F.col("lat"), 2 * radius_m, reach)
     around = places.withColumn("cell", F.explode(cells(margin)))
-    crowded = materialise(around.groupBy("cell").agg(F.sum("n").alias("n")).where(is_enough(F.col("n"))).select("cell"))
+    crowded = around.groupBy("cell").agg(F.sum("n").alias("n")).where(is_enough(F.col("n"))).select("cell")
+    crowded = stored(crowded, "crowded-cells")
     around = around.join(F.broadcast(crowded), "cell").select(
         F.col("cell").alias("near_cell"), F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), F.col("n").alias("near_n")
     )
-    around = materialise(around)
+    around = stored(around, "crowded-places")
     is_near = (F.col("cell") == F.col("near_cell")) & (
         haversine_m(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat")) <= radius_m
     )
@@ -69,11 +70,11 @@ def pickup_hot_spots(log: DataFrame, radius_m: float = 50.0, one_in: int = 500)
         .where(is_enough(F.col("neighbours")))
         .withColumn("cube", F.get(globe_cells(F.col("lon"), F.col("lat"), radius_m / 2), 0))
     )
-    dense = materialise(dense)
+    dense = stored(dense, "dense-places")
 
     reached = dense.join(around.hint("merge"), is_near).select("cube", "near_lon", "near_lat", "near_n").distinct()
     other = dense.select(F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), F.col("cube").alias("near_cube"))
-    reached = materialise(reached.join(other, ["near_lon", "near_lat"], "left"))
+    reached = stored(reached.join(other, ["near_lon", "near_lat"], "left"), "reached-places")
     links = reached.where("near_cube is not null").select("cube", "near_cube").distinct().collect()
     spots = F.broadcast(spark.createDataFrame(list(connected(map(tuple, links)).items()), "cube long, spot long"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplens.functions.geo import EARTH_RADIUS_M, globe_cells, haversine_m
-from triplens.plans.workspace import materialise
+from triplens.plans.workspace import stored
 
 METRES_PER_DEGREE = EARTH_RADIUS_M * np.pi / 180
 
@@ -100,7 +100,7 @@ def same_route_trips(trips: DataFrame, max_m: float = 50.0, min_reach_m: float =
     """
     first, last = F.element_at("polyline", 1), F.element_at("polyline", -1)
     reach = lambda p: haversine_m(first["lon"], first["lat"], p["lon"], p["lat"]) > min_reach_m
-    far = materialise(trips.where(F.exists("polyline", reach)).select("trip_id", "original_trip_id", "polyline"))
+    far = stored(trips.where(F.exists("polyline", reach)).select("trip_id", "original_trip_id", "polyline"), "far-trips")
     marks = far.select(
         "trip_id",
         "original_trip_id",

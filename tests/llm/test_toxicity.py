@@ -76,3 +76,13 @@ def test_a_rare_insult_counts(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     docs, labels = table.drop("toxic"), table.select("doc_id", "toxic")
     assert score_toxicity(docs, labels).where("doc_id = 3000").first().toxicity >= 0.5
+
+
+def test_equal_texts_with_different_labels_teach_the_larger(spark):
+    texts = [f"you zork number {i // 2}" for i in range(60)] + [f"a fine day number {i}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Of each pair of equal texts, now the first and now the second is labelled as toxic.
+    labels = [(i, int(i < 60 and (i % 2 == i // 2 % 2))) for i in range(120)]
+    scored = score_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = {r.doc_id: r.toxicity >= 0.5 for r in scored.collect()}
+    assert found == {i: i < 60 for i in range(120)}

@@ -81,7 +81,7 @@ def score_toxicity(
     either are not used, nor those for which ``usable`` is false. Up to
     ``training_rows`` labels, picked by a hash of the id, teach a naive Bayes
     model which words and stems tell toxic texts; texts that occur twice teach
-    once. Disguised words are restored under a letter model counted over all of
+    once, as toxic if any of their labels says so. Disguised words are restored under a letter model counted over all of
     ``docs`` and stand beside the words as written. Returns ``docs`` with the
     score in ``score_column``, which replaces a column of that name; a null or
     empty text has the score of one without any telling word.
@@ -95,7 +95,7 @@ def score_toxicity(
     sample = sample.orderBy(F.xxhash64("_id"), "_id").limit(training_rows)
     # At most training_rows ids and labels, so broadcasting them is safe.
     labelled = texts.join(F.broadcast(sample), texts["_doc"] == sample["_id"])
-    labelled = labelled.select("toxic", "text").dropDuplicates(["text"])
+    labelled = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).select("toxic", "text")
     weights, base = feature_weights(labelled, triples, least_texts, least_odds)
 
     @F.arrow_udf("double")

@@ -58,38 +58,45 @@ def wgs84_geodesic_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) ->
     Vincenty's method where it converges. Between points that are nearly
     opposite each other it does not; there, the distance is the least length
     of a path by way of a point a quarter round the globe, and for both halves
-    the method does converge. Null inputs give null.
-    """
-    return F.coalesce(_vincenty_m(lon1, lat1, lon2, lat2), _by_way_of_quarter_m(lon1, lat1, lon2, lat2))
-
-
-def _by_way_of_quarter_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Least sum of the distances to and from a point 90 degrees from the first one.
+    the method does converge. The direction of that point is searched for:
+    first every five degrees, then around the best direction so far in steps
+    that halve each time. Null inputs give null.
 
-    The direction of that point is searched for: first every five degrees, then
-    around the best direction so far in steps that halve each time.
+    The straight path is the first one tried, with no direction, so that the
+    method's large expression stands in the plan only once.
     """
 
-    def length(degrees: Column) -> Column:
+    def point(lon: Column, lat: Column) -> Column:
+        return F.struct(lon.alias("lon"), lat.alias("lat"))
+
+    def quarter_away(degrees: Column) -> Column:
         theta, phi = F.radians(degrees), F.radians(lat1)
         lat = F.asin(F.cos(phi) * F.cos(theta))
         lon = F.radians(lon1) + F.atan2(F.sin(theta) * F.cos(phi), -F.sin(phi) * F.sin(lat))
-        return let(
-            F.struct(F.degrees(lon).alias("lon"), F.degrees(lat).alias("lat")),
-            lambda m: _vincenty_m(lon1, lat1, m["lon"], m["lat"]) + _vincenty_m(m["lon"], m["lat"], lon2, lat2),
-        )
+        return point(F.degrees(lon), F.degrees(lat))
 
-    def best(directions: Column) -> Column:
-        lengths = F.transform(directions, lambda d: F.struct(length(d).alias("m"), d.alias("at")))
-        return F.array_min(F.filter(lengths, lambda x: x["m"].isNotNull()))
+    def length(degrees: Column) -> Column:
+        start, end = point(lon1, lat1), point(lon2, lat2)
+        path = F.when(degrees.isNull(), F.array(start, end)).otherwise(F.array(start, quarter_away(degrees), end))
+        legs = let(path, lambda p: F.arrays_zip(F.slice(p, 1, F.size(p) - 1).alias("a"), F.slice(p, 2, F.size(p) - 1).alias("b")))
+        return F.aggregate(
+            legs, F.lit(0.0), lambda m, leg: m + _vincenty_m(leg["a"]["lon"], leg["a"]["lat"], leg["b"]["lon"], leg["b"]["lat"])
+        )
 
     def closer(found: Column, k: Column) -> Column:
-        step = F.lit(5.0) / F.pow(F.lit(2.0), k)
-        return best(F.array(found["at"] - step, found["at"], found["at"] + step))
+        step = F.lit(10.0) / F.pow(F.lit(2.0), k)
+        directions = (
+            F.when(k == 0, F.array(F.lit(None).cast("double")))
+            .when(k == 1, F.transform(F.sequence(F.lit(0), F.lit(71)), lambda i: i * F.lit(5.0)))
+            .otherwise(F.array(found["at"] - step, found["at"], found["at"] + step))
+        )
+        lengths = F.transform(directions, lambda d: F.struct(length(d).alias("m"), d.alias("at")))
+        is_direct = found["m"].isNotNull() & found["at"].isNull()
+        return F.when(is_direct, found).otherwise(F.array_min(F.filter(lengths, lambda x: x["m"].isNotNull())))
 
-    start = best(F.transform(F.sequence(F.lit(0), F.lit(71)), lambda i: i * F.lit(5.0)))
+    none = F.lit(None).cast("struct<m:double,at:double>")
     there = lon1.isNotNull() & lat1.isNotNull() & lon2.isNotNull() & lat2.isNotNull()
-    return F.when(there, F.aggregate(F.sequence(F.lit(1), F.lit(18)), start, closer)["m"])
+    return F.when(there, F.aggregate(F.sequence(F.lit(0), F.lit(19)), none, closer)["m"])
 
 
 def _vincenty_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column, iterations: int = 12) -> Column:

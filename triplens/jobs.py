@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplens.operators import activity as AC
 from triplens.operators import analytics as A
+from triplens.operators import detours as DT
 from triplens.operators import dispatch as D
 from triplens.operators import gps as GPS
 from triplens.operators import hot_spots as H
@@ -22,6 +23,7 @@ from triplens.operators import normalize as N
 from triplens.operators import profile as PR
 from triplens.operators import proximity as PX
 from triplens.operators import routes as R
+from triplens.operators import shifts as SH
 from triplens.operators import store as ST
 from triplens.plans import append, files, load, purge, repair, report, validate
 from triplens.plans.profile import profile_trip_log as _profile
@@ -159,6 +161,22 @@ def same_route_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.same_route_trips(_trips(spark, data_dir))
 
 
+def shift_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.shift_patterns(_duty_log(spark, data_dir))
+
+
+def stand_queue_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.stand_queue_times(_duty_log(spark, data_dir))
+
+
+def stand_queue_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.stand_queue_lengths(_duty_log(spark, data_dir))
+
+
+def detour_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DT.detour_trips(N.build_trips_table(_duty_log(spark, data_dir)))
+
+
 def nearest_free_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.nearest_free_taxis(_duty_log(spark, data_dir))
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from triplens.functions.geo import EARTH_RADIUS_M, globe_cells, haversine_m
 from triplens.operators.measures import SAMPLE_SECONDS
 from triplens.operators.normalize import build_trips_table
+from triplens.operators.shifts import timeline
 from triplens.plans.workspace import stored
 
 #: Vehicles and bookings meet in slots of time, so that only those of about the same hour are compared.
 SLOT_SECONDS = 900
-DAY = 86400
 
 
 def trip_ends(log: DataFrame) -> DataFrame:
@@ -32,31 +32,16 @@ def free_spells(ends: DataFrame, max_idle_seconds: int = 3600) -> DataFrame:
 
     Both times belong to the spell. It begins when all trips that started earlier
     are over, and ends after ``max_idle_seconds``, or when the next trip starts. If
-    several trips ended last, there is a row for each of their places. The running
-    latest end is worked out within a day, and over days, so no task has to sort all
-    trips of a vehicle.
+    several trips ended last, there is a row for each of their places.
     """
-    starts = ends.groupBy("taxi_id", "start").agg(F.max("end").alias("end"))
-    starts = starts.withColumn("day", F.floor(F.col("start") / DAY))
-    of_vehicle, of_day = Window.partitionBy("taxi_id").orderBy("day"), Window.partitionBy("taxi_id", "day").orderBy("start")
-    days = starts.groupBy("taxi_id", "day").agg(F.max("end").alias("end"), F.min("start").alias("start"))
-    days = days.select(
-        "taxi_id",
-        "day",
-        F.max("end").over(of_vehicle.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_end"),
-        F.lead("start").over(of_vehicle).alias("later_start"),
-    )
     spells = (
-        starts.withColumn("latest", F.max("end").over(of_day))
-        .withColumn("next", F.lead("start").over(of_day))
-        .join(days, ["taxi_id", "day"])
-        .withColumn("latest", F.greatest("latest", "earlier_end"))
+        timeline(ends)
         .select(
             "taxi_id",
             F.col("start").alias("last_start"),
             F.col("latest").alias("end"),
             F.greatest(F.col("latest"), F.col("start") + 1).alias("free_from"),
-            F.least(F.coalesce("next", "later_start"), F.col("latest") + max_idle_seconds).alias("free_until"),
+            F.least("next", F.col("latest") + max_idle_seconds).alias("free_until"),
         )
         .where(F.col("free_from") <= F.col("free_until"))
     )

@@ -91,6 +91,8 @@ class Vocabularies:
         # How an id is written: before another one, at the end of a group's first half, and of its second.
         numbers = [b"%d" % i for i in range(max(len(self.size_a), len(self.size_b)))]
         self.written = [number + mark for mark in (b",", b"|", b";") for number in numbers]
+        #: The smallest type that holds all ids of both, which are kept by the billion.
+        self.id_type = np.min_scalar_type(len(numbers)).newbyteorder("<")
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a space and ``text`` in both vocabularies, or none if the pieces do not spell them."""
@@ -153,28 +155,32 @@ def encode_texts(
     piece_tokenizer: str,
     id_column: str = "doc_id",
     text_column: str = "text",
+    few: int = 500,
 ) -> DataFrame:
-    """Per row the id, and the ids of its tokens in both vocabularies as little-endian 32-bit numbers."""
+    """Per row the id, and the ids of its tokens in both vocabularies as numbers of their ``id_type``.
+
+    Ids take more room than their text, so they are handed on after every few rows.
+    """
     fields = [T.StructField(id_column, docs.schema[id_column].dataType)]
     fields += [T.StructField("ids_a", T.BinaryType()), T.StructField("ids_b", T.BinaryType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabularies(byte_tokenizer, piece_tokenizer)
-        for batch in batches:
+        for rows in (batch.slice(i, few) for batch in batches for i in range(0, batch.num_rows, few)):
             found: tuple[list, list] = ([], [])
-            for text in batch.column(1):
+            for text in rows.column(1):
                 for column, ids in zip(found, known.encode(text.as_py() or ""), strict=True):
-                    column.append(ids.astype("<u4").tobytes())
+                    column.append(ids.astype(known.id_type).tobytes())
             arrays = [pa.array(column, pa.binary()) for column in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [f.name for f in fields])
+            yield pa.RecordBatch.from_arrays([rows.column(0), *arrays], [f.name for f in fields])
 
     return docs.select(id_column, text_column).mapInArrow(encode, T.StructType(fields))
 
 
-def ids_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ids_in(batch: pa.RecordBatch, id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The two id lists of each row, from the columns that ``encode_texts`` makes."""
     for a, b in zip(batch.column("ids_a"), batch.column("ids_b"), strict=True):
-        yield np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")
+        yield np.frombuffer(a.as_py(), id_type), np.frombuffer(b.as_py(), id_type)
 
 
 def count_links(encoded: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
@@ -182,7 +188,7 @@ def count_links(encoded: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabularies(byte_tokenizer, piece_tokenizer)
-        for ids in in_portions(ids for batch in batches for ids in ids_in(batch)):
+        for ids in in_portions(ids for batch in batches for ids in ids_in(batch, known.id_type)):
             pairs, n = np.unique(Portion(known, ids).links, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n, pa.int64())], ["pair", "n"])
 
@@ -236,7 +242,7 @@ def align_tokens(
         pairs, n, best = table.value
         for batch in batches:
             done = 0
-            for ids in in_portions(ids_in(batch)):
+            for ids in in_portions(ids_in(batch, known.id_type)):
                 own = Portion(known, ids)
                 found = own.found
                 at = np.searchsorted(pairs, own.links)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 import statistics
 from collections import defaultdict
@@ -13,6 +14,7 @@ from triplens.operators.detours import detour_trips, median_per_group
 from triplens.operators.normalize import build_trips_table
 from triplens.operators.shifts import shift_patterns, stand_queue_lengths, stand_queue_times
 from triplens.sources.trip_log import TRIP_LOG_SCHEMA
+from triplens.streaming.trips import read_trip_stream, stream_vehicles_on_duty, vehicles_on_duty
 
 REST = 8 * 3600
 STANDS = {1: [-8.6, 41.1], 2: [-8.61, 41.1], 3: [-8.6, 41.1005]}
@@ -128,3 +130,23 @@ def test_median_per_group_is_exact(spark):
     rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k int, v double")
     got = dict(map(tuple, median_per_group(rows, ["k"], "v", min_rows=3).collect()))
     assert got == {k: statistics.median(v) for k, v in groups.items() if len(v) >= 3}
+
+
+def test_board_of_vehicles_on_duty_survives_stops_and_late_records(spark, scratch_dir):
+    trips = fleet(random.Random(4))
+    random.Random(5).shuffle(trips)
+    source, checkpoint, output = (os.path.join(scratch_dir, name) for name in ("log", "checkpoint", "board"))
+    now, seen = 0, []
+    for part in (trips[:30], trips[30:200], trips[200:]):
+        seen += part
+        log_of(spark, part).repartition(2).write.mode("append").parquet(source)
+        # One file a batch; each start goes on from where the last one stopped.
+        stream = read_trip_stream(spark, source, bytes_per_batch=1)
+        stream_vehicles_on_duty(spark, stream, checkpoint, output).awaitTermination()
+        now = max(start for _, start, _, _ in seen)
+        expected = []
+        for taxi, found, breaks in brute_breaks(seen):
+            since = max([b for a, b in breaks if b - a >= REST], default=min(t[0] for t in found))
+            end = max(t[1] for t in found)
+            expected += [(taxi, wall(since), wall(end))] * (now - end < REST)
+        assert sorted(map(tuple, vehicles_on_duty(spark, output).collect())) == sorted(expected)

@@ -33,6 +33,7 @@ from triplens.sources.trip_log import read_trip_log
 from triplens.streaming import trips as S
 
 TRIP_LOG_FILE = "trip_log.parquet"
+DUTY_LOG_FILE = "duty_log.parquet"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _duty_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_trip_log(spark, os.path.join(data_dir, "duty_log.parquet"))
+    return read_trip_log(spark, os.path.join(data_dir, DUTY_LOG_FILE))
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,6 +364,13 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.store_row_counts(S.ingested_store(spark, store_root))
 
 
+def stream_vehicles_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-duty")
+    stream = S.read_trip_stream(spark, os.path.join(data_dir, DUTY_LOG_FILE))
+    S.stream_vehicles_on_duty(spark, stream, os.path.join(root, "checkpoint"), root).awaitTermination()
+    return S.vehicles_on_duty(spark, root)
+
+
 # Store checks and reads.
 def reassemble_trips_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.reassemble_trips_from_store(_stored(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplens.llm.tables import word_count, words_of, written
+from triplens.llm.tables import perhaps_among, word_count, words_of, written
 
 #: Up to so many runs of benchmark words are sent to every executor, some 200 MB with their texts.
 BROADCAST_WINDOWS = 1_000_000
@@ -28,39 +28,53 @@ def benchmark_windows(benchmark: DataFrame, n: int, id_column: str, text_column:
     )
 
 
-def _hash(words: str | Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.slice(words, start, width))
+def _half(width: Column | int) -> Column:
+    """Length of the runs by which windows of ``width`` words are looked up."""
+    return F.floor((F.lit(width) + 1) / 2).cast("int")
 
 
-def occurrences(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    """Every place (key, at, width, items) where a window of ``width`` words stands in ``docs``.
+def _hash(words: str, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.slice(words, start, length))
 
-    Any such place covers whole one of the shorter runs that begin at every
+
+def occurrences(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every place (key, at, width, items) where a window stands in ``docs`` (key, words).
+
+    A place covers whole one of the runs of half its width that begin at every
     ``step``-th word of a document. Only those runs are looked up among the
-    windows' runs; where one is found, the places around it are compared.
+    windows' runs, for all widths in one pass; where one is found, the places
+    around it are compared. If the windows are too many to broadcast, the runs
+    are shuffled without the words around them.
     """
-    run = (width + 1) // 2
-    step = width - run + 1
-    windows = windows.where(F.col("width") == width)
+    half, size = _half(F.col("width")), F.size("words")
+    step = F.col("width") - half + 1
     runs = windows.select(
-        F.explode(F.transform(F.sequence(F.lit(1), F.lit(step)), lambda i: _hash("window", i, run))).alias("run")
+        "width", F.explode(F.transform(F.sequence(F.lit(1), step), lambda i: _hash("window", i, half))).alias("run")
     ).distinct()
-    if windows.count() * step <= BROADCAST_WINDOWS:
-        windows, runs = F.broadcast(windows), F.broadcast(runs)
-    last = F.size("words") - run + 1
-    mark = F.explode(F.sequence(F.lit(1), last, F.lit(step)))
-    near = (
-        docs.where(F.size("words") >= width)
-        .select("key", "words", mark.alias("mark"))
-        .withColumn("run", _hash("words", F.col("mark"), run))
-        .join(runs, "run", "left_semi")
+    counts = windows.groupBy("width").count().collect()
+    few = sum(r["count"] * (r["width"] // 2 + 1) for r in counts) <= BROADCAST_WINDOWS
+    widths = F.array(*[F.lit(r["width"]) for r in counts]).cast("array<int>")
+    marks = F.explode(F.sequence(F.lit(1), size - half + 1, step)).alias("mark")
+    looked_up = (
+        docs.select("key", "words", F.explode(widths).alias("width"))
+        .where(size >= F.col("width"))
+        .select("key", "words", "width", marks)
+        .withColumn("run", _hash("words", F.col("mark"), half))
     )
+    if few:
+        windows = F.broadcast(windows)
+        near = looked_up.join(F.broadcast(runs), ["width", "run"], "left_semi")
+    else:
+        found = looked_up.drop("words").join(runs, ["width", "run"], "left_semi")
+        found = found.groupBy("key").agg(F.collect_set(F.struct("width", "mark")).alias("marks"))
+        found = written(found, "window-marks")
+        near = perhaps_among(docs, found, "key").join(found, "key").select("key", "words", F.inline("marks"))
     first = F.greatest(F.lit(1), F.col("mark") - step + 1)
-    final = F.least(F.col("mark"), F.size("words") - width + 1)
-    placed = near.where(first <= final).select("key", "words", F.explode(F.sequence(first, final)).alias("at"))
-    placed = placed.withColumn("window", F.slice("words", F.col("at"), width))
+    final = F.least(F.col("mark"), size - F.col("width") + 1)
+    placed = near.where(first <= final).select("key", "words", "width", F.explode(F.sequence(first, final)).alias("at"))
+    placed = placed.select("key", "at", "width", F.slice("words", F.col("at"), F.col("width")).alias("window"))
     same = (F.xxhash64(placed["window"]) == windows["hash"]) & (placed["window"] == windows["window"])
-    return placed.join(windows, same).select("key", "at", "width", "items")
+    return placed.join(windows.drop("width"), same).select("key", "at", "width", "items")
 
 
 def find_contamination(
@@ -86,30 +100,21 @@ def find_contamination(
     beyond that the join is shuffled. Windows found by hash are compared in full.
     """
     windows = written(benchmark_windows(benchmark, n, item_column, item_text_column), "windows")
-    widths = [r["width"] for r in windows.select("width").distinct().collect()]
     text = F.col(text_column)
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")).alias("key")
-    words = docs.select(key, words_of(text).alias("words"))
-    hits = None
-    for width in sorted(widths):
-        found = occurrences(words, windows, width)
-        hits = found if hits is None else hits.union(found)
-    counted = docs.select(key, word_count(text).alias("n_words"))
-    if hits is None:
-        joined = counted.select("*", F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("items"))
-    else:
-        end = F.col("at") + F.col("width")
-        earlier = Window.partitionBy("key").orderBy("at", "width").rowsBetween(Window.unboundedPreceding, -1)
-        new = end - F.greatest("at", F.coalesce(F.max(end).over(earlier), F.lit(0)))
-        by_doc = (
-            hits.withColumn("new", F.greatest(F.lit(0), new))
-            .groupBy("key")
-            .agg(
-                F.sum("new").alias("n_hit"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-            )
+    hits = occurrences(docs.select(key, words_of(text).alias("words")), windows)
+    end = F.col("at") + F.col("width")
+    earlier = Window.partitionBy("key").orderBy("at", "width").rowsBetween(Window.unboundedPreceding, -1)
+    new = end - F.greatest("at", F.coalesce(F.max(end).over(earlier), F.lit(0)))
+    by_doc = (
+        hits.withColumn("new", F.greatest(F.lit(0), new))
+        .groupBy("key")
+        .agg(
+            F.sum("new").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        joined = counted.join(by_doc, "key", "left")
+    )
+    joined = docs.select(key, word_count(text).alias("n_words")).join(by_doc, "key", "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return joined.select(
         F.col("key.id").alias(id_column),

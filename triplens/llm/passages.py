@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +67,12 @@ def later_windows(high, low, at, ids):
 def _sent(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray], done: dict) -> pa.RecordBatch:
     """One row per bucket with its part of the columns, and one with what is settled already."""
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    parts = [k for k in range(buckets) if cuts[k] < cuts[k + 1]]
+    parts, starts = np.unique(bucket[order], return_index=True)
+    cuts = [*starts, len(order)]
     rows = {"bucket": pa.array([*parts, int(done["id"].sum() % buckets)], pa.int32())}
     for name, column in columns.items():
         own = column[order]
-        rows[name] = pa.array([*(own[cuts[k] : cuts[k + 1]].tobytes() for k in parts), b""], pa.binary())
+        rows[name] = pa.array([*(own[a:b].tobytes() for a, b in pairwise(cuts)), b""], pa.binary())
     for name, column in done.items():
         rows[f"done_{name}"] = pa.array([*(b"" for _ in parts), column.tobytes()], pa.binary())
     return pa.RecordBatch.from_pydict(rows)

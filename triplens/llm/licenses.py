@@ -65,10 +65,12 @@ def phrase_starts(words: Column, phrase: str) -> Column:
 
 
 def template_prefixes(templates: DataFrame, frequency: DataFrame) -> DataFrame:
-    """One row for each of the rarest tokens of each template, in ``token``.
+    """One row for each of the rarest tokens of each template: ``token``, and in ``tokens`` it and the more frequent ones.
 
     A passage with ``need`` of a template's ``size`` tokens has one at least of
-    its rarest ``size - need + 1``, so only those are looked up.
+    its rarest ``size - need + 1``, so only those are looked up. It is judged
+    where its rarest one stands. There it has none of the rarer tokens, so it
+    must have ``need`` of those from that place in the order on.
     """
     tokens = templates.select("template", F.explode("tokens").alias("token"))
     ordered = (
@@ -78,7 +80,8 @@ def template_prefixes(templates: DataFrame, frequency: DataFrame) -> DataFrame:
         .select("template", F.col("order.token").alias("order"))
     )
     rarest = F.slice("order", F.lit(1), F.col("size") - F.col("need") + 1)
-    return templates.join(ordered, "template").withColumn("token", F.explode(rarest)).drop("order")
+    placed = templates.drop("tokens").join(ordered, "template").select("*", F.posexplode(rarest).alias("place", "token"))
+    return placed.withColumn("tokens", F.slice("order", F.col("place") + 1, F.col("size"))).drop("order", "place")
 
 
 def most_common_words(around: Column, at: Column, tokens: Column, length: Column, mark: Column) -> Column:
@@ -111,7 +114,8 @@ def scan_licenses(
     template by as much as ``containment`` lets words be missing. It must also
     match the label's pattern in ``marks``, if there is one. Texts that have too
     few of each template's words are left out first. In the others, passages are
-    joined with templates as token sets by a template's rarest tokens.
+    joined with templates as token sets by a template's rarest tokens, and left
+    out where too few tokens follow these in the order of frequency.
     """
     spark = docs.sparkSession
     text = F.col(text_column)
@@ -142,7 +146,7 @@ def scan_licenses(
             F.struct(F.lit(label).alias("label"), phrase_starts(F.col("words"), phrase).alias("starts"))
             for phrase, label in phrases.items()
         ]
-    )
+    ).cast("array<struct<label: string, starts: array<int>>>")
     there = F.array_intersect("words", known)
     enough = lambda there: F.exists(
         F.array(*[F.size(F.array_intersect(there, F.array(*map(F.lit, r["tokens"])))) >= r["need"] for r in own]),

@@ -253,6 +253,17 @@ def test_path_length_matches_brute_force(spark, odd):
             assert abs(got[r.trip_id] - want) <= 1e-6 * max(1.0, want)
 
 
+def test_standstills_in_long_traces():
+    rng = np.random.default_rng(8)
+    for spread, moves in [(0, 0), (1e-5, 0), (1e-5, 0.01), (2e-5, 0.05), (0, 0.02)]:
+        lon, lat = rng.normal(0, spread, (2, 600)) + np.cumsum(rng.random(600) < moves) * 1e-3
+        alone = longest_standstill(lon, lat, 5.4)
+        # Followed all together for as long as the trace lasts, no sample is skipped.
+        assert alone == longest_standstill(lon, lat, 5.4, together=600)
+    still = np.zeros(200_000)
+    assert longest_standstill(still, still, 5.4) == 199_999
+
+
 def test_standstills_against_trying_every_start(spark, sf0001):
     def brute_force(trace, radius):
         lengths = [0]
@@ -269,6 +280,7 @@ def test_standstills_against_trying_every_start(spark, sf0001):
     for trace in [walk() for _ in range(50)] + [[], [(1.0, 0.0)], [(1.0, 0.0)] * 30]:
         lon, lat = np.array(trace).reshape(-1, 2).T
         assert longest_standstill(lon, lat, 5.4) == brute_force(trace, 5.4)
+        assert longest_standstill(lon, lat, 5.4, together=1) == brute_force(trace, 5.4)
     found = stuck_devices(_log(spark, sf0001)).collect()
     assert all(r.longest_seconds >= 600 and r.stuck_traces >= 1 for r in found)
 

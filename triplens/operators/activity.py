@@ -144,19 +144,44 @@ def late_records(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def longest_standstill(lon: np.ndarray, lat: np.ndarray, radius_m: float) -> int:
-    """Most steps that follow a sample without leaving the circle of ``radius_m`` around it."""
-    lon, lat = np.radians(lon), np.radians(lat)
-    still, steps = np.arange(len(lon)), 0
-    while True:
-        still = still[still + steps + 1 < len(lon)]
-        there = still + steps + 1
-        half = np.sin((lat[there] - lat[still]) / 2) ** 2
-        half += np.cos(lat[there]) * np.cos(lat[still]) * np.sin((lon[there] - lon[still]) / 2) ** 2
-        still = still[2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(half)) <= radius_m]
+def longest_standstill(lon: np.ndarray, lat: np.ndarray, radius_m: float, together: int = 32) -> int:
+    """Most steps that follow a sample without leaving the circle of ``radius_m`` around it.
+
+    All samples are followed for the first ``together`` steps at once, which
+    leaves none of most traces. Those left are followed one by one, without the
+    ones that cannot get farther than the best so far.
+    """
+    lon, lat, size = np.radians(lon), np.radians(lat), len(lon)
+
+    def near(a, b):
+        half = np.sin((lat[b] - lat[a]) / 2) ** 2
+        half += np.cos(lat[b]) * np.cos(lat[a]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(half)) <= radius_m
+
+    still, steps = np.arange(size), 0
+    while steps < together:
+        still = still[still + steps + 1 < size]
+        still = still[near(still, still + steps + 1)]
         if not len(still):
             return steps
         steps += 1
+    while len(still):
+        start = still[0]
+        end, ahead = start + together + 1, together
+        while end < size:
+            there = np.arange(end, min(end + ahead, size))
+            away = np.flatnonzero(~near(start, there))
+            if len(away):
+                end = there[away[0]]
+                break
+            end, ahead = end + len(there), 2 * ahead
+        steps = max(steps, int(end - start - 1))
+        still = still[1:]
+        still = still[still + steps + 1 < size]
+        # Samples before the end that are not near it get no farther either.
+        inside = np.searchsorted(still, end)
+        still = np.r_[still[:inside][near(still[:inside], end)], still[inside:]] if inside else still
+    return steps
 
 
 def stuck_devices(log: DataFrame, radius_m: float = 5.0, min_seconds: int = 600) -> DataFrame:

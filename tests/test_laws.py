@@ -70,6 +70,13 @@ def test_load_reassembles_trips(spark, sf0001, scratch_dir):
     assert _bag(rebuilt.select(cols)) == _bag(trips.select(cols))
 
 
+def test_coordinates_too_large_to_quantise_are_left_out(spark):
+    rows = [(1, 0, 41.12345675, -8.5), (1, 1, 1000.0, -8.5), (1, 2, 41.0, -1e300), (1, 3, 999.99999999, 0.0), (1, 4, 999.5, 0.0)]
+    samples = spark.createDataFrame(rows, "trip_id long, idx int, latitude double, longitude double")
+    found = [(r.idx, str(r.latitude), str(r.longitude)) for r in N.quantise_samples(samples).orderBy("idx").collect()]
+    assert found == [(0, "41.1234568", "-8.5000000"), (4, "999.5000000", "0E-7")]
+
+
 def test_legacy_load_quantises(spark, sf0001, scratch_dir):
     log = _log(spark, sf0001)
     counts = dict(_bag(load.legacy_load_trip_store(spark, log, scratch_dir)))

@@ -160,8 +160,12 @@ def path_table(samples: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def quantise_samples(samples: DataFrame, scale: int = 7) -> DataFrame:
-    """Round coordinates half away from zero to ``scale`` decimals as ``decimal(10, scale)``."""
+    """Round coordinates half away from zero to ``scale`` decimals as ``decimal(10, scale)``.
+
+    Samples with a coordinate that this type cannot hold, 1000 degrees or more
+    with seven decimals, are no places and are left out. The others keep their
+    ``idx``.
+    """
     dec = f"decimal(10,{scale})"
-    return samples.withColumn("latitude", F.round("latitude", scale).cast(dec)).withColumn(
-        "longitude", F.round("longitude", scale).cast(dec)
-    )
+    rounded = {name: F.round(name, scale).try_cast(dec) for name in ("latitude", "longitude")}
+    return samples.withColumns(rounded).dropna(subset=list(rounded))

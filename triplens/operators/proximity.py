@@ -1,86 +1,62 @@
-"""Pairs of vehicles that came close to each other, as grid equi-joins.
-
-Both questions compare every GPS sample with every other one near it. A
-nested-loop join would be quadratic, so samples are keyed by a grid cell
-(and a time bucket) and joined on equal keys:
-
-* the probe side keeps each sample in its home cell;
-* the build side copies each sample to every neighbouring cell whose box
-  lies within the search radius of it (usually one or two per axis, since
-  cells are ``cell_factor`` radii wide), so every pair within the radius
-  meets in the probe sample's home cell exactly once per ordering;
-* the exact distance test runs as the join's residual condition, and
-  ``taxi_a < taxi_b`` keeps one ordering and drops a vehicle's own samples.
-
-Samples are de-duplicated per vehicle first (standing taxis repeat fixes,
-and repeated records repeat whole traces), and Spark's adaptive skew-join
-handling splits hot cells such as taxi stands. Both sides grow with the
-data, so the join is a sort-merge join by hint: the copies are made after
-the shuffle statistics Spark would use to decide on a broadcast, so a
-broadcast could be far larger than it looks. No sample ever meets a
-sample outside its neighbourhood, and the result is exact.
+"""Pairs of vehicles that came close to each other.
+
+Both questions compare every GPS sample with every other one near it. Near
+samples are close in time too, so only traces are shuffled, by their time:
+parts of a few minutes, or whole traces by the time bucket they started in.
+All that follows happens where a time's traces have met:
+
+* samples are put in the cells of a grid, ``cell_factor`` radii wide. Those
+  near a cell's border are in the next one too: in every cell within half the
+  radius. Two samples within the radius then share the cell that lies midway;
+* cells that only one vehicle visited, nearly all of them, are dropped;
+* in the others, samples are compared exactly.
+
+No sample ever meets a sample outside its cell, and the result is exact.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplens.functions.geo import EARTH_RADIUS_M, degree_distance, haversine_m
+from triplens.functions.geo import degree_distance, globe_cells, haversine_m
 from triplens.operators.measures import SAMPLE_SECONDS, parsed_log
 
 DEGREES_PER_METRE = 1 / 111000
 
 
-def _log_samples(log: DataFrame) -> DataFrame:
-    """(taxi_id, timestamp, idx, lon, lat) of every lenient sample of a raw log.
-
-    Rows with a null vehicle, time or coordinate can never pair, so they are
-    dropped before the two join sides branch off.
-    """
-    return (
-        parsed_log(log.filter(F.col("taxi_id").isNotNull() & F.col("timestamp").isNotNull()))
-        .select("taxi_id", "timestamp", F.posexplode("trace").alias("idx", "p"))
-        .select("taxi_id", "timestamp", "idx", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
-        .filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+def _traces(log: DataFrame) -> DataFrame:
+    """``(taxi_id, timestamp, lon, lat)`` of every record that can pair, with the coordinates as two arrays."""
+    known = parsed_log(log.where("taxi_id is not null and timestamp is not null"))
+    return known.where("n_samples > 0").select(
+        "taxi_id", "timestamp", F.col("trace.lon").alias("lon"), F.col("trace.lat").alias("lat")
     )
 
 
-def _home(value: Column, width: float) -> Column:
-    """Cell index of ``value`` along one axis.
-
-    Declared non-null (inputs are never null here): a nullable join key
-    makes the optimizer add not-null filters to one join side only, and then
-    the two sides no longer share the exchange of the de-duplicated samples.
-    """
-    return F.coalesce(F.floor(value / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+def _steps(value: Column, width: float, reach: float) -> Column:
+    """Numbers of the intervals of ``width`` that lie within ``reach`` of ``value``."""
+    return F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
 
 
-def _neighbour_offsets(value: Column, width: float, reach: float) -> Column:
-    """Offsets -1, 0, 1 of the cells along one axis that lie within ``reach`` of ``value``."""
-    cell = _home(value, width)
-    low_gap = value - cell * F.lit(width)
-    high_gap = (cell + 1) * F.lit(width) - value
-    return F.filter(
-        F.array(F.lit(-1), F.lit(0), F.lit(1)),
-        lambda d: (d == 0) | ((d == -1) & (low_gap <= reach)) | ((d == 1) & (high_gap <= reach)),
-    )
+def _pairs(samples: DataFrame, period: str, is_near: Callable[[Column, Column], Column]) -> DataFrame:
+    """Distinct vehicles with near samples in one ``cell`` of a ``period``, by which ``samples`` are partitioned."""
+    place = Window.partitionBy(period, "cell")
+    visitors = {"_first": F.min("taxi_id").over(place), "_last": F.max("taxi_id").over(place)}
+    shared = samples.withColumns(visitors).where("_first < _last").drop("_first", "_last")
+    sample = F.struct(*[c for c in samples.columns if c not in (period, "cell")])
+    met = shared.groupBy(period, "cell").agg(F.collect_set(sample).alias("here"))
 
+    def with_others(a: Column) -> Column:
+        others = F.filter("here", lambda b: (a["taxi_id"] < b["taxi_id"]) & is_near(a, b))
+        return F.transform(others, lambda b: F.struct(a["taxi_id"].alias("taxi_a"), b["taxi_id"].alias("taxi_b")))
 
-def _copies(df: DataFrame, axes: dict[str, tuple[str, float, float]]) -> DataFrame:
-    """Copy each row to the neighbouring cells of every axis; ``axes`` maps key -> (column, width, reach)."""
-    out = df
-    for key, (col, width, reach) in axes.items():
-        out = out.withColumn(f"_o_{key}", F.explode(_neighbour_offsets(F.col(col), width, reach))).withColumn(
-            key, _home(F.col(col), width) + F.col(f"_o_{key}")
-        ).drop(f"_o_{key}")
-    return out
+    return met.select(F.inline(F.flatten(F.transform("here", with_others)))).distinct()
 
 
 def taxi_pairs_by_start_bucket(
-    log: DataFrame, meters: float = 5.0, bucket_seconds: int = 15, cell_factor: float = 2.0
+    log: DataFrame, meters: float = 5.0, bucket_seconds: int = 15, cell_factor: float = 10.0
 ) -> DataFrame:
     """Distinct vehicle pairs with samples within ``meters / 111000`` degrees in one start bucket.
 
@@ -88,105 +64,48 @@ def taxi_pairs_by_start_bucket(
     not its own time, and distance is planar Euclidean in degrees.
     """
     r = meters * DEGREES_PER_METRE
-    width = cell_factor * r
-    reach = r * (1 + 1e-6)
-    s = (
-        _log_samples(log)
-        .select(
-            "taxi_id",
-            _home(F.col("timestamp"), bucket_seconds).alias("bucket"),
-            "lon",
-            "lat",
-        )
-        .distinct()
-    )
-    probe = s.select(
-        F.col("taxi_id").alias("taxi_a"),
-        F.col("bucket").alias("bucket_a"),
-        _home(F.col("lon"), width).alias("cx_a"),
-        _home(F.col("lat"), width).alias("cy_a"),
-        F.col("lon").alias("lon_a"),
-        F.col("lat").alias("lat_a"),
+    x, y = (_steps(F.col(axis), cell_factor * r, r * (1 + 1e-6) / 2) for axis in ("lon", "lat"))
+    samples = (
+        _traces(log)
+        .select("taxi_id", F.floor(F.col("timestamp") / bucket_seconds).alias("bucket"), "lon", "lat")
+        .repartition("bucket")
+        .select("taxi_id", "bucket", F.inline(F.arrays_zip("lon", "lat")))
+        .withColumn("cell", F.explode(F.flatten(F.transform(x, lambda a: F.transform(y, lambda b: F.xxhash64(a, b))))))
     )
-    build = _copies(s, {"cx": ("lon", width, reach), "cy": ("lat", width, reach)}).select(
-        F.col("taxi_id").alias("taxi_b"),
-        F.col("bucket").alias("bucket_b"),
-        F.col("cx").alias("cx_b"),
-        F.col("cy").alias("cy_b"),
-        F.col("lon").alias("lon_b"),
-        F.col("lat").alias("lat_b"),
-    )
-    cond = [
-        F.col("bucket_a") == F.col("bucket_b"),
-        F.col("cx_a") == F.col("cx_b"),
-        F.col("cy_a") == F.col("cy_b"),
-        F.col("taxi_a") < F.col("taxi_b"),
-        degree_distance(F.col("lon_a"), F.col("lat_a"), F.col("lon_b"), F.col("lat_b")) <= F.lit(r),
-    ]
-    return probe.join(build.hint("merge"), cond).select("taxi_a", "taxi_b").distinct()
-
+    return _pairs(samples, "bucket", lambda a, b: degree_distance(a["lon"], a["lat"], b["lon"], b["lat"]) <= r)
 
-def _ecef(lon: Column, lat: Column) -> dict[str, Column]:
-    """Cartesian coordinates in metres on the sphere; chord length never exceeds arc length."""
-    phi, lmb = F.radians(lat), F.radians(lon)
-    rr = F.lit(EARTH_RADIUS_M)
-    return {"x": rr * F.cos(phi) * F.cos(lmb), "y": rr * F.cos(phi) * F.sin(lmb), "z": rr * F.sin(phi)}
 
-
-def taxi_encounters(
-    log: DataFrame, meters: float = 5.0, seconds: int = 5, cell_factor: float = 3.0
-) -> DataFrame:
+def taxi_encounters(log: DataFrame, meters: float = 5.0, seconds: int = 5, cell_factor: float = 10.0) -> DataFrame:
     """Distinct vehicle pairs with samples at most ``meters`` and ``seconds`` apart.
 
     Sample ``idx`` of a record is at ``timestamp + 15 * idx``. Space is keyed
     on a 3-D grid over Cartesian coordinates, which needs no special case at
     the poles or the date line: two samples within ``meters`` of arc are
-    within ``meters`` of chord, hence in neighbouring cells.
+    within ``meters`` of chord, hence at most so far apart along each axis.
     """
-    width = cell_factor * meters
-    reach = meters * (1 + 1e-6)
-    t_width = max(1, int(math.ceil(cell_factor * seconds)))
-    s = (
-        _log_samples(log)
-        .select("taxi_id", (F.col("timestamp") + F.col("idx") * SAMPLE_SECONDS).alias("t"), "lon", "lat")
-        .distinct()
-        .withColumns(_ecef(F.col("lon"), F.col("lat")))
+    period, reach = max(300, 60 * seconds), seconds / 2
+    # The part of a trace that lies in a period, or within reach of it, from one sample to another.
+    start = F.col("timestamp")
+    end = start + (F.size("lon") - 1) * SAMPLE_SECONDS
+    first = F.greatest(F.ceil((F.col("period") * period - reach - start) / SAMPLE_SECONDS), F.lit(0)).cast("int")
+    last = F.floor(((F.col("period") + 1) * period + reach - start) / SAMPLE_SECONDS).cast("int")
+    part = lambda axis: F.slice(axis, F.col("first") + 1, F.greatest(last - F.col("first") + 1, F.lit(0))).alias(axis)
+    periods = F.sequence(F.floor((start - reach) / period), F.floor((end + reach) / period))
+    time = F.col("timestamp") + F.col("idx") * SAMPLE_SECONDS
+    samples = (
+        _traces(log)
+        .withColumn("period", F.explode(periods))
+        .withColumn("first", first)
+        .select("taxi_id", "period", (start + F.col("first") * SAMPLE_SECONDS).alias("timestamp"), part("lon"), part("lat"))
+        .repartition("period")
+        .select("taxi_id", "period", "timestamp", F.posexplode(F.arrays_zip("lon", "lat")).alias("idx", "at"))
+        .select("taxi_id", "period", time.alias("t"), "at.lon", "at.lat")
+        .withColumn("moment", F.explode(_steps(F.col("t"), max(1, cell_factor * seconds / 2), reach)))
+        .withColumn("cube", F.explode(globe_cells(F.col("lon"), F.col("lat"), cell_factor * meters, meters * (1 + 1e-6) / 2)))
+        .select("taxi_id", "period", "t", "lon", "lat", F.xxhash64("moment", "cube").alias("cell"))
     )
-    probe = s.select(
-        F.col("taxi_id").alias("taxi_a"),
-        _home(F.col("t"), t_width).alias("ct_a"),
-        _home(F.col("x"), width).alias("cx_a"),
-        _home(F.col("y"), width).alias("cy_a"),
-        _home(F.col("z"), width).alias("cz_a"),
-        F.col("t").alias("t_a"),
-        F.col("lon").alias("lon_a"),
-        F.col("lat").alias("lat_a"),
-    )
-    build = _copies(
-        s,
-        {
-            "ct": ("t", t_width, float(seconds)),
-            "cx": ("x", width, reach),
-            "cy": ("y", width, reach),
-            "cz": ("z", width, reach),
-        },
-    ).select(
-        F.col("taxi_id").alias("taxi_b"),
-        F.col("ct").alias("ct_b"),
-        F.col("cx").alias("cx_b"),
-        F.col("cy").alias("cy_b"),
-        F.col("cz").alias("cz_b"),
-        F.col("t").alias("t_b"),
-        F.col("lon").alias("lon_b"),
-        F.col("lat").alias("lat_b"),
-    )
-    cond = [
-        F.col("ct_a") == F.col("ct_b"),
-        F.col("cx_a") == F.col("cx_b"),
-        F.col("cy_a") == F.col("cy_b"),
-        F.col("cz_a") == F.col("cz_b"),
-        F.col("taxi_a") < F.col("taxi_b"),
-        F.abs(F.col("t_a") - F.col("t_b")) <= seconds,
-        haversine_m(F.col("lon_a"), F.col("lat_a"), F.col("lon_b"), F.col("lat_b")) <= F.lit(float(meters)),
-    ]
-    return probe.join(build.hint("merge"), cond).select("taxi_a", "taxi_b").distinct()
+
+    def is_near(a: Column, b: Column) -> Column:
+        return (F.abs(a["t"] - b["t"]) <= seconds) & (haversine_m(a["lon"], a["lat"], b["lon"], b["lat"]) <= meters)
+
+    return _pairs(samples, "period", is_near)

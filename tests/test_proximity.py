@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -39,7 +40,14 @@ def test_encounters_match_brute_force(spark, trips):
         assert len(expected) > 5 and len(got) == len(expected) and set(map(tuple, got)) == expected
 
 
-@pytest.mark.parametrize("query", [P.taxi_encounters])
+def test_start_bucket_pairs_match_brute_force(spark, trips):
+    near = lambda a, b: a[1] // 15 == b[1] // 15 and math.dist(a[3], b[3]) <= 5 / 111000
+    expected = met(trips, near)
+    got = P.taxi_pairs_by_start_bucket(trip_log(spark, trips)).collect()
+    assert len(expected) > 5 and len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+@pytest.mark.parametrize("query", [P.taxi_encounters, P.taxi_pairs_by_start_bucket])
 def test_only_traces_and_pairs_are_shuffled(spark, trips, query):
     plan = query(trip_log(spark, trips))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2 and "Join" not in plan

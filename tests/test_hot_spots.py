@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
+
 from tests.test_dispatch_and_routes import metres, trip_log
-from triplens.operators.hot_spots import connected, pickup_hot_spots
+from triplens.operators.hot_spots import connected, on_plane, pickup_hot_spots, weight_near
 
 
 def brute_spots(places, radius=50, one_in=500):
@@ -49,3 +52,14 @@ def test_connected_follows_chains():
     found = connected([(1, 2), (3, 4), (2, 3), (7, 7), (8, 9)])
     assert len({found[x] for x in (1, 2, 3, 4)}) == 1
     assert len({found[x] for x in (1, 7, 8)}) == 3
+
+
+def test_places_near_are_counted_exactly_in_a_crowd():
+    rnd = np.random.default_rng(4)
+    places = pd.DataFrame({"lon": rnd.uniform(-8.601, -8.599, 20_000), "lat": rnd.uniform(41.099, 41.101, 20_000), "n": 2})
+    places["x"], places["y"] = on_plane(places["lon"].to_numpy(), places["lat"].to_numpy())
+    found = weight_near(places, places, 50.0)
+    for i in range(0, len(places), 4000):
+        at = places.iloc[i]
+        near = [metres((at.lon, at.lat), q) <= 50 for q in zip(places["lon"], places["lat"], strict=True)]
+        assert found[i] == 2 * sum(near)

@@ -221,7 +221,8 @@ def find_personal_data(
         .agg(F.array_sort(F.collect_set("place")).alias("places"))
     )
     told = written(told, "texts-with-terms")
-    placed = texts.join(told, "key").select("key", word_spans(F.col("text"), F.col("places")).alias("terms"))
+    # Only texts with such terms are moved to their places.
+    placed = perhaps_among(texts, told, "key").join(told, "key").select("key", word_spans(F.col("text"), F.col("places")).alias("terms"))
     placed = placed.groupBy("key").agg(F.first("terms").alias("terms"))
     # Words inside a value go with it.
     inside = lambda term: F.exists("spans", lambda s: (s["start"] <= term["start"]) & (term["end"] <= s["end"]))

@@ -175,7 +175,7 @@ def idle_gaps(trips: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     (vehicle, chunk). The gap is null after a trip without samples and
     negative when trips overlap.
     """
-    n = F.size("polyline")
+    n = F.col("n_samples") if "n_samples" in trips.columns else F.size("polyline")
     t = trips.select(
         "trip_id",
         "taxi_id",

@@ -12,12 +12,13 @@ from triplens.operators import analytics as A
 from triplens.operators import normalize as N
 from triplens.operators import proximity as P
 from triplens.operators.measures import parsed_log
-from triplens.plans.workspace import scratch_path
+from triplens.plans.workspace import stored
 from triplens.sources.results import write_result
 
 
 def fleet_analyses(log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The fleet analyses with default parameters, by name."""
+    trips = N.number_trips(parsed_log(log).drop("trace")).withColumnRenamed("timestamp", "start_epoch")
     return {
         "fleet_counts": lambda: A.fleet_counts(log),
         "avg_trips_per_taxi": lambda: A.avg_trips_per_taxi(log),
@@ -31,16 +32,16 @@ def fleet_analyses(log: DataFrame) -> dict[str, Callable[[], DataFrame]]:
         "taxi_encounters": lambda: P.taxi_encounters(log),
         "midnight_crossers": lambda: A.midnight_crossers(log),
         "circular_trips": lambda: A.circular_trips(log),
-        "top_idle_taxis": lambda: A.top_idle_taxis(A.idle_gaps(N.build_trips_table(log))),
+        "top_idle_taxis": lambda: A.top_idle_taxis(A.idle_gaps(trips)),
     }
 
 
 def fleet_report(spark: SparkSession, log: DataFrame, results_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write every analysis in full to ``results_dir/<name>``, overwriting; return ``(analysis, rows)``."""
     # The traces are parsed once, and every analysis reads the columns that it needs.
-    parsed = scratch_path(spark, "parsed-log")
-    parsed_log(log).write.parquet(parsed)
-    log = spark.read.parquet(parsed)
+    # Their texts are kept only where the order of trips depends on them.
+    text = F.when(F.col("told_by_trace"), F.col("polyline"))
+    log = stored(parsed_log(N.is_told_by_trace(log)).withColumn("polyline", text).drop("told_by_trace"), "parsed-log")
     parts = []
     for name, build in fleet_analyses(log).items():
         folder = write_result(build(), results_dir, name, fmt)

@@ -77,23 +77,17 @@ def append_trip_batch(
     folder = os.path.join(batches_root, batch)
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(os.path.join(folder, name))
+        df.write.option("compression", "zstd").parquet(os.path.join(folder, name))
         return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
 
     trips = N.build_trips_table(new_records(log, store["trip"]), offset=_max_id(store["trip"], "trip_id"))
     trips = written(trips, "parsed")
     samples = N.trip_samples(trips)
-    coordinates = samples.select("latitude", "longitude").distinct()
-    known = (
-        store["point"]
-        .join(coordinates, ["latitude", "longitude"], "left_semi")
-        .groupBy("latitude", "longitude")
-        .agg(F.min("point_id").alias("point_id"))
-    )
-    unknown = coordinates.join(known, ["latitude", "longitude"], "left_anti")
-    points = written(N.point_table(unknown, offset=_max_id(store["point"], "point_id")), "point")
+    placed = written(N.place_points(samples, store["point"]), "placed")
+    numbered = N.number_new_points(placed, offset=_max_id(store["point"], "point_id"))
+    points = written(numbered.where("is_new").drop("is_new"), "point")
     tables = {
-        "path": N.path_table(samples, known.unionByName(points.select(known.columns))),
+        "path": N.path_table(samples, numbered),
         "origin_call": N.origin_call_table(trips),
         "origin_stand": N.origin_stand_table(trips),
         "trip": N.trip_header_table(trips),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from triplens.functions.timecols import epoch_to_ntz
 from triplens.operators import normalize as N
 from triplens.operators.shifts import trip_spans, working_days
-from triplens.plans.workspace import materialise
+from triplens.plans.workspace import stored
 from triplens.sources.store import STORE_SCHEMAS, STORE_TABLES
 from triplens.sources.trip_log import RAW_COLUMNS, TRIP_LOG_SCHEMA
 
@@ -99,6 +99,7 @@ def _write_batch(df: DataFrame, store_root: str, name: str, batch_id: int) -> No
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("batch_id")
         .parquet(os.path.join(store_root, name))
     )
@@ -125,21 +126,13 @@ def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_ro
     point_offset = F.coalesce(ids.agg(F.max("max_point_id")).scalar(), F.lit(0))
     trip_offset, point_offset = trip_offset.cast("long"), point_offset.cast("long")
     trips = N.build_trips_table(batch.select(*RAW_COLUMNS), offset=trip_offset)
-    trips = materialise(trips)
+    trips = stored(trips, "batch-trips")
     samples = N.trip_samples(trips)
-    coords = samples.select("latitude", "longitude").distinct()
-    known = (
-        earlier("point", STORE_SCHEMAS["point"])
-        .join(coords, ["latitude", "longitude"], "left_semi")
-        .groupBy("latitude", "longitude")
-        .agg(F.min("point_id").alias("point_id"))
-    )
-    unknown = coords.join(known, ["latitude", "longitude"], "left_anti")
-    new_points = materialise(N.point_table(unknown, offset=point_offset))
-    lookup = known.unionByName(new_points.select(known.columns))
+    placed = stored(N.place_points(samples, earlier("point", STORE_SCHEMAS["point"])), "placed-points")
+    points = N.number_new_points(placed, offset=point_offset)
     return {
-        "point": new_points.select("point_id", "latitude", "longitude"),
-        "path": N.path_table(samples, lookup),
+        "point": points.where("is_new").drop("is_new"),
+        "path": N.path_table(samples, points),
         "origin_call": N.origin_call_table(trips),
         "origin_stand": N.origin_stand_table(trips),
         "trip": N.trip_header_table(trips),

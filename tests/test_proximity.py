@@ -51,3 +51,13 @@ def test_start_bucket_pairs_match_brute_force(spark, trips):
 def test_only_traces_and_pairs_are_shuffled(spark, trips, query):
     plan = query(trip_log(spark, trips))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2 and "Join" not in plan
+
+
+def test_more_trips_are_compared_in_more_parts(spark, trips, monkeypatch):
+    log = trip_log(spark, trips)
+    expected = set(map(tuple, P.taxi_pairs_by_start_bucket(log).collect()))
+    monkeypatch.setattr(P, "TRIPS_PER_TASK", 10)
+    for query in (P.taxi_encounters, P.taxi_pairs_by_start_bucket):
+        pairs = query(log)
+        assert f", {len(trips) // 10})" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, pairs.collect())) == expected

@@ -25,6 +25,8 @@ from triplens.functions.geo import degree_distance, globe_cells, haversine_m
 from triplens.operators.measures import SAMPLE_SECONDS, parsed_log
 
 DEGREES_PER_METRE = 1 / 111000
+#: Trips whose samples one task compares, about a million samples, so that sorting them fits its memory.
+TRIPS_PER_TASK = 20_000
 
 
 def _traces(log: DataFrame) -> DataFrame:
@@ -35,6 +37,13 @@ def _traces(log: DataFrame) -> DataFrame:
     )
 
 
+def _gathered(traces: DataFrame, log: DataFrame, time: str) -> DataFrame:
+    """``traces`` partitioned by ``time``, into more parts the more trips ``log`` has."""
+    tasks = log.count() // TRIPS_PER_TASK
+    usual = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return traces.repartition(tasks, time) if tasks > usual else traces.repartition(time)
+
+
 def _steps(value: Column, width: float, reach: float) -> Column:
     """Numbers of the intervals of ``width`` that lie within ``reach`` of ``value``."""
     return F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
@@ -65,10 +74,9 @@ def taxi_pairs_by_start_bucket(
     """
     r = meters * DEGREES_PER_METRE
     x, y = (_steps(F.col(axis), cell_factor * r, r * (1 + 1e-6) / 2) for axis in ("lon", "lat"))
+    bucket = F.floor(F.col("timestamp") / bucket_seconds).alias("bucket")
     samples = (
-        _traces(log)
-        .select("taxi_id", F.floor(F.col("timestamp") / bucket_seconds).alias("bucket"), "lon", "lat")
-        .repartition("bucket")
+        _gathered(_traces(log).select("taxi_id", bucket, "lon", "lat"), log, "bucket")
         .select("taxi_id", "bucket", F.inline(F.arrays_zip("lon", "lat")))
         .withColumn("cell", F.explode(F.flatten(F.transform(x, lambda a: F.transform(y, lambda b: F.xxhash64(a, b))))))
     )
@@ -92,12 +100,14 @@ def taxi_encounters(log: DataFrame, meters: float = 5.0, seconds: int = 5, cell_
     part = lambda axis: F.slice(axis, F.col("first") + 1, F.greatest(last - F.col("first") + 1, F.lit(0))).alias(axis)
     periods = F.sequence(F.floor((start - reach) / period), F.floor((end + reach) / period))
     time = F.col("timestamp") + F.col("idx") * SAMPLE_SECONDS
-    samples = (
+    parts = (
         _traces(log)
         .withColumn("period", F.explode(periods))
         .withColumn("first", first)
         .select("taxi_id", "period", (start + F.col("first") * SAMPLE_SECONDS).alias("timestamp"), part("lon"), part("lat"))
-        .repartition("period")
+    )
+    samples = (
+        _gathered(parts, log, "period")
         .select("taxi_id", "period", "timestamp", F.posexplode(F.arrays_zip("lon", "lat")).alias("idx", "at"))
         .select("taxi_id", "period", time.alias("t"), "at.lon", "at.lat")
         .withColumn("moment", F.explode(_steps(F.col("t"), max(1, cell_factor * seconds / 2), reach)))

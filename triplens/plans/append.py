@@ -85,7 +85,7 @@ def append_trip_batch(
     samples = N.trip_samples(trips)
     placed = written(N.place_points(samples, store["point"]), "placed")
     numbered = N.number_new_points(placed, offset=_max_id(store["point"], "point_id"))
-    points = written(numbered.where("is_new").drop("is_new"), "point")
+    points = written(N.point_table(numbered.where("is_new")), "point")
     tables = {
         "path": N.path_table(samples, numbered),
         "origin_call": N.origin_call_table(trips),

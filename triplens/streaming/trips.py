@@ -131,7 +131,7 @@ def _batch_tables(spark: SparkSession, batch: DataFrame, batch_id: int, store_ro
     placed = stored(N.place_points(samples, earlier("point", STORE_SCHEMAS["point"])), "placed-points")
     points = N.number_new_points(placed, offset=point_offset)
     return {
-        "point": points.where("is_new").drop("is_new"),
+        "point": N.point_table(points.where("is_new")),
         "path": N.path_table(samples, points),
         "origin_call": N.origin_call_table(trips),
         "origin_stand": N.origin_stand_table(trips),

@@ -5,12 +5,13 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from triplens.llm.packing import pack_documents
+from triplens.llm.packing import pack_documents, tokenised_pieces
 from triplens.llm.packing_plan import best_fit, plan_sequences
 from triplens.llm.tokenizer import byte_bpe, default_tokenizer
 
@@ -62,6 +63,16 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark):
     assert max(ends.values()) <= 32
 
 
+def test_token_ids_leave_the_worker_after_a_few_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda _, function, schema: function)
+    encode = tokenised_pieces(docs, default_tokenizer(), keep_ids=True)
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(1700)), "text": ["one two"] * 1700})
+    pieces = list(encode(iter([texts])))
+    assert [i for batch in pieces for i in batch.column(0).to_pylist()] == list(range(1700))
+    assert max(batch.num_rows for batch in pieces) <= 500
+
+
 def test_an_empty_table_packs_to_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(docs, default_tokenizer()).count() == 0

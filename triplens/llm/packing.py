@@ -32,13 +32,15 @@ def tokenised_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
     keep_ids: bool = False,
+    few: int = 500,
 ) -> DataFrame:
     """One row per piece of each document: its place, its length and the checksum of its ids.
 
     A document is its token ids and a closing 0. Only documents longer than
     ``max_tokens`` are cut; all their pieces are full but the first, which
     takes the remainder. A null text counts as empty and gives the closing id
-    alone. ``keep_ids`` adds the ids themselves.
+    alone. ``keep_ids`` adds the ids themselves. They take more room than their
+    text, so pieces are handed on after every ``few`` documents.
     """
     fields = [T.StructField(id_column, docs.schema[id_column].dataType), *PIECE_FIELDS]
     if keep_ids:
@@ -46,7 +48,7 @@ def tokenised_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_bpe(tokenizer)
-        for batch in batches:
+        for batch in (whole.slice(i, few) for whole in batches for i in range(0, whole.num_rows, few)):
             rows: list[list] = [[] for _ in fields]
             for at, text in enumerate(batch.column(1)):
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")

@@ -12,7 +12,7 @@ import pytest
 
 from triplens.operators.dispatch import nearest_free_taxis
 from triplens.operators.normalize import build_trips_table
-from triplens.operators.routes import same_route_trips, shape_samples, simplify_traces
+from triplens.operators.routes import same_route_trips, shape_samples, simplify_traces, visited_cells
 from triplens.sources.trip_log import TRIP_LOG_SCHEMA
 
 DAY = 86400
@@ -121,6 +121,20 @@ def test_same_routes_match_brute_force(spark):
     assert same_route_trips(table.limit(0)).count() == 0
 
 
+def test_cells_tell_detours_apart_and_keep_every_trace_nearby():
+    rng = np.random.default_rng(3)
+    for lon, lat in ((-8.6, 41.1), (179.999, -16.8), (20.0, 89.999)):
+        street = np.radians([[lon + 0.0015 * i, lat] for i in range(12)])
+        detour = street + np.radians([[0, -0.005 * (3 < i < 8)] for i in range(12)])
+        close = [street + rng.uniform(-5e-6, 5e-6, street.shape) for _ in range(20)]
+        traces = [street, detour, *close]
+        cells = visited_cells(*np.concatenate(traces).T, np.full(len(traces), 12), 50.0)
+        own, near = np.split(cells, 2, axis=1)
+        among = lambda i, j: not (own[i] & ~near[j]).any()
+        assert all(among(0, i) and among(i, 0) for i in range(2, len(traces)))
+        assert not (among(0, 1) and among(1, 0))
+
+
 def from_segment(p, a, b) -> float:
     (px, py), (ax, ay), (bx, by) = p, a, b
     square = (bx - ax) ** 2 + (by - ay) ** 2

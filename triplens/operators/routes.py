@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,8 @@ from triplens.functions.geo import EARTH_RADIUS_M, globe_cells, haversine_m
 from triplens.plans.workspace import stored
 
 METRES_PER_DEGREE = EARTH_RADIUS_M * np.pi / 180
+#: Numbers of 64 bits that tell which cells a trace visits.
+CELL_WORDS = 8
 
 
 def shape_samples(lon: np.ndarray, lat: np.ndarray, max_error_m: float) -> np.ndarray:
@@ -89,18 +92,53 @@ def walking_distance(a: np.ndarray, b: np.ndarray, max_m: float) -> float:
     return float(last[n])
 
 
+def visited_cells(lon: np.ndarray, lat: np.ndarray, sizes: np.ndarray, max_m: float) -> np.ndarray:
+    """``CELL_WORDS`` numbers for each trace with bits for its samples' cells, and as many for all cells within ``max_m``.
+
+    ``lon`` and ``lat`` hold the samples of all traces in radians, ``sizes`` how many
+    each has, at least one. If every sample of a trace is within ``max_m`` of another
+    trace, its first bits are all among the other's second ones. Cells are cubes in
+    space, so they have no edge at the date line or the poles.
+    """
+    place = EARTH_RADIUS_M * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    factors = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+    def bit(places: np.ndarray) -> np.ndarray:
+        cells = np.floor(places / (3 * max_m)).astype(np.int64).view(np.uint64)
+        return ((cells * factors).sum(axis=1, dtype=np.uint64) >> np.uint64(32)) % np.uint64(64 * CELL_WORDS)
+
+    trace = np.repeat(np.arange(len(sizes)), sizes)
+    own, near = np.zeros((2, len(sizes), 64 * CELL_WORDS), bool)
+    own[trace, bit(place)] = True
+    for corner in product((-max_m, max_m), repeat=3):
+        near[trace, bit(place + np.array(corner))] = True
+    return np.packbits(np.concatenate([own, near], axis=1), axis=1).view(np.int64)
+
+
 def same_route_trips(trips: DataFrame, max_m: float = 50.0, min_reach_m: float = 500.0) -> DataFrame:
     """Pairs of trips whose traces can be walked together without being more than ``max_m`` apart.
 
     Only trips that get farther than ``min_reach_m`` from their start count, and
     records with one source id never pair. Trips on the same route begin, end and turn
     within ``max_m`` of each other. So they are joined by the grid cells of both
-    ends, and must agree in their northernmost and southernmost samples, before any
-    trace is read. Traces are moved only for pairs that pass.
+    ends, and must agree in the cells they visit and in their northernmost and
+    southernmost samples, before any trace is read. Traces are moved only for pairs
+    that pass.
     """
+    margin = max_m * (1 + 1e-6)
+
+    words = [f"{kind}_{k}" for kind in ("visited", "near") for k in range(CELL_WORDS)]
+
+    @F.pandas_udf(", ".join(f"{word} long" for word in words))
+    def visited(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+        samples = (np.radians(np.concatenate([np.zeros(0), *column])) for column in (lon, lat))
+        cells = visited_cells(*samples, lon.str.len().to_numpy(np.int64), margin)
+        return pd.DataFrame(cells, columns=words)
+
     first, last = F.element_at("polyline", 1), F.element_at("polyline", -1)
     reach = lambda p: haversine_m(first["lon"], first["lat"], p["lon"], p["lat"]) > min_reach_m
-    far = stored(trips.where(F.exists("polyline", reach)).select("trip_id", "original_trip_id", "polyline"), "far-trips")
+    far = trips.where(F.exists("polyline", reach)).select("trip_id", "original_trip_id", "polyline")
+    far = stored(far.withColumn("cells", visited(F.col("polyline.lon"), F.col("polyline.lat"))), "far-trips")
     marks = far.select(
         "trip_id",
         "original_trip_id",
@@ -108,14 +146,17 @@ def same_route_trips(trips: DataFrame, max_m: float = 50.0, min_reach_m: float =
         last.alias("to"),
         F.array_min("polyline.lat").alias("south"),
         F.array_max("polyline.lat").alias("north"),
+        "cells.*",
     )
     cells = lambda place, reach: globe_cells(F.col(f"{place}.lon"), F.col(f"{place}.lat"), 6 * max_m, reach)
     home = marks.withColumns({"begins": F.get(cells("from", 0.0), 0), "ends": F.get(cells("to", 0.0), 0)})
-    margin = max_m * (1 + 1e-6)
     copies = marks.withColumn("begins", F.explode(cells("from", margin))).withColumn("ends", F.explode(cells("to", margin)))
     home, copies = (df.select([F.col(c).alias(f"{side}_{c}") for c in df.columns]) for side, df in (("a", home), ("b", copies)))
     metres = lambda p, q: haversine_m(F.col(p)["lon"], F.col(p)["lat"], F.col(q)["lon"], F.col(q)["lat"])
     alike = [F.col("a_begins") == F.col("b_begins"), F.col("a_ends") == F.col("b_ends")]
+    for one, other, k in product("ab", "ab", range(CELL_WORDS)):
+        if one != other:
+            alike.append(F.col(f"{one}_visited_{k}").bitwiseAND(F.bitwise_not(f"{other}_near_{k}")) == 0)
     alike += [F.abs(F.col(f"a_{edge}") - F.col(f"b_{edge}")) <= margin / METRES_PER_DEGREE for edge in ("south", "north")]
     alike += [metres("a_from", "b_from") <= max_m, metres("a_to", "b_to") <= max_m]
     alike += [F.col("a_trip_id") < F.col("b_trip_id"), F.col("a_original_trip_id") != F.col("b_original_trip_id")]
